@@ -120,8 +120,9 @@ ANOMALY_COLUMNS = [
 ]
 
 
-def _candidates(counting: DataFrame | None, spread: DataFrame | None,
-                wonging: DataFrame | None) -> DataFrame:
+def anomaly_candidates(counting: DataFrame | None, spread: DataFrame | None,
+                       wonging: DataFrame | None) -> DataFrame:
+    """Detector rows in one shape: key, confidence, ranking metric, tie-breaker, metrics."""
     parts = []
     if counting is not None:
         parts.append(counting.select(
@@ -157,7 +158,7 @@ def anomaly_rows(counting: DataFrame | None, spread: DataFrame | None,
     then the highest metric. The reduction is a ``max`` over a struct, a
     partial aggregate that needs no sort.
     """
-    best = _candidates(counting, spread, wonging).groupBy(*ANOMALY_KEY).agg(
+    best = anomaly_candidates(counting, spread, wonging).groupBy(*ANOMALY_KEY).agg(
         F.max(F.struct("anomaly_confidence", "metric", "tie", "count_corr", "bet_spread",
                        "z_score", "wonging_score")).alias("best"))
     return to_storage(best.select(*ANOMALY_KEY, "best.*"))
