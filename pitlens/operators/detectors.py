@@ -24,28 +24,37 @@ WINDOW_LENGTH = "30 minutes"
 WINDOW_SLIDE = "5 minutes"
 
 
+def windowed_bets(bets: DataFrame, length: str = WINDOW_LENGTH,
+                  slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Non-shuffle bets fanned out to each sliding window that holds them."""
+    return bets.filter(~F.col("is_shuffle")).select(
+        "event_id", "player_id", "table_id", "bet_amount", "true_count",
+        F.window("event_time", length, slide).alias("window"))
+
+
+def aggregate_window_stats(windowed: DataFrame) -> DataFrame:
+    """Count, moments, extremes and NaN flags per player, table and window."""
+    bet, count = F.col("bet_amount"), F.col("true_count")
+    return windowed.groupBy("player_id", "table_id", "window").agg(
+        F.count(F.lit(1)).alias("bets"),
+        F.covar_pop(bet, count).alias("cov"),
+        F.var_pop(bet).alias("var_bet"),
+        F.var_pop(count).alias("var_count"),
+        F.max(bet).alias("max_bet"),
+        F.min(bet).alias("min_bet"),
+        F.max(F.isnan(bet).cast("int")).alias("nan_bet"),
+        F.max(F.isnan(count).cast("int")).alias("nan_count"),
+    )
+
+
 def window_bet_stats(bets: DataFrame, length: str = WINDOW_LENGTH,
                      slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per player, table and sliding window: count, moments, extremes, NaN flags.
 
-    ``bets`` carries ``event_time`` (whole seconds); shuffle bets are dropped
-    here, before the window fan-out.
+    ``bets`` are distinct and carry ``event_time`` (whole seconds); shuffle
+    bets are dropped before the window fan-out.
     """
-    bet, count = F.col("bet_amount"), F.col("true_count")
-    return (
-        bets.filter(~F.col("is_shuffle"))
-        .groupBy("player_id", "table_id", F.window("event_time", length, slide).alias("window"))
-        .agg(
-            F.count(F.lit(1)).alias("bets"),
-            F.covar_pop(bet, count).alias("cov"),
-            F.var_pop(bet).alias("var_bet"),
-            F.var_pop(count).alias("var_count"),
-            F.max(bet).alias("max_bet"),
-            F.min(bet).alias("min_bet"),
-            F.max(F.isnan(bet).cast("int")).alias("nan_bet"),
-            F.max(F.isnan(count).cast("int")).alias("nan_count"),
-        )
-    )
+    return aggregate_window_stats(windowed_bets(bets, length, slide))
 
 
 def card_counting_from_stats(stats: DataFrame, min_bets: int = 20,
@@ -150,20 +159,67 @@ def anomaly_candidates(counting: DataFrame | None, spread: DataFrame | None,
     return out
 
 
-def anomaly_rows(counting: DataFrame | None, spread: DataFrame | None,
-                 wonging: DataFrame | None) -> DataFrame:
-    """Detector alerts reduced to the stored anomaly table's key and precision.
+def window_candidates(stats: DataFrame, min_counting_bets: int = 20,
+                      counting_threshold: float = 0.5, min_spread_bets: int = 5,
+                      spread_threshold: float = 8.0, spread_divisor: float = 20.0) -> DataFrame:
+    """Counting and spread alerts of one window aggregate, in the candidate shape.
+
+    Both detectors read the same aggregate row; the alerts it raises are
+    built as an array and exploded, so the bets are scanned and aggregated
+    once for the two detectors.
+    """
+    clean = (F.col("nan_bet") == 0)
+    r = pearson(F.col("cov"), F.col("var_bet"), F.col("var_count"))
+    counting_ok = ((F.col("bets") >= min_counting_bets) & clean & (F.col("nan_count") == 0)
+                   & is_finite(r) & (r > counting_threshold))
+    spread = F.when(F.col("min_bet") != 0, F.col("max_bet") / F.col("min_bet"))
+    spread_ok = ((F.col("bets") >= min_spread_bets) & clean & is_finite(spread)
+                 & (spread >= spread_threshold))
+    none = F.lit(None).cast("double")
+
+    def alert(kind: str, confidence, metric, count_corr, bet_spread):
+        return F.struct(F.lit(kind).alias("anomaly_type"),
+                        confidence.alias("anomaly_confidence"), metric.alias("metric"),
+                        count_corr.alias("count_corr"), bet_spread.alias("bet_spread"))
+
+    alerts = F.filter(F.array(
+        F.when(F.coalesce(counting_ok, F.lit(False)), alert(
+            CARD_COUNTING,
+            F.least((r - F.lit(counting_threshold)) / F.lit(0.3), F.lit(1.0)), r, r, none)),
+        F.when(F.coalesce(spread_ok, F.lit(False)), alert(
+            HIGH_BET_SPREAD, F.least(spread / F.lit(spread_divisor), F.lit(1.0)), spread,
+            none, spread)),
+    ), lambda a: a.isNotNull())
+    exploded = stats.select("player_id", "table_id",
+                            F.col("window.end").alias("anomaly_detected_at"),
+                            F.explode(alerts).alias("a"))
+    return exploded.select(
+        "player_id", F.col("a.anomaly_type").alias("anomaly_type"), "anomaly_detected_at",
+        F.col("a.anomaly_confidence").alias("anomaly_confidence"),
+        F.col("a.metric").alias("metric"), F.col("table_id").alias("tie"),
+        F.col("a.count_corr").alias("count_corr"), F.col("a.bet_spread").alias("bet_spread"),
+        F.col("a.bet_spread").alias("z_score"), none.alias("wonging_score"))
+
+
+def reduce_candidates(candidates: DataFrame) -> DataFrame:
+    """One stored row per (player, type, detection time), with storage precision.
 
     Where several tables or seats share a key, the highest confidence wins,
     then the highest metric. The reduction is a ``max`` over a struct, a
     partial aggregate that needs no sort.
     """
-    best = anomaly_candidates(counting, spread, wonging).groupBy(*ANOMALY_KEY).agg(
+    best = candidates.groupBy(*ANOMALY_KEY).agg(
         F.max(F.struct("anomaly_confidence", "metric", "tie", "count_corr", "bet_spread",
                        "z_score", "wonging_score")).alias("best"))
     return to_storage(best.select(*ANOMALY_KEY, "best.*"))
 
 
+def anomaly_rows(counting: DataFrame | None, spread: DataFrame | None,
+                 wonging: DataFrame | None) -> DataFrame:
+    """Detector alerts reduced to the stored anomaly table's key and precision."""
+    return reduce_candidates(anomaly_candidates(counting, spread, wonging))
+
+
 def to_storage(df: DataFrame) -> DataFrame:
     """Cast detector doubles to the anomaly table's decimals, half away from zero."""
     return df.select(
@@ -183,6 +239,6 @@ def all_detectors(bets: DataFrame, seats: DataFrame) -> DataFrame:
 
     The two window detectors read a single shared aggregate.
     """
-    stats = window_bet_stats(bets)
-    return anomaly_rows(card_counting_from_stats(stats), bet_spread_from_stats(stats),
-                        detect_wonging(seats))
+    candidates = window_candidates(window_bet_stats(bets)).unionByName(
+        anomaly_candidates(None, None, detect_wonging(seats)))
+    return reduce_candidates(candidates)

@@ -29,11 +29,22 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def _touched(stored: DataFrame, batch: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Stored rows of the partitions present in ``batch``.
 
-    The partition values a batch touches are few (days, types), so the
-    semi-join is planned against a small distinct set and prunes partitions.
+    A batch touches a few partition values (detector types, days), so they
+    are read on the driver and applied as a literal filter: the scan is
+    pruned when planned and never opens files of other partitions, which a
+    concurrent writer of another detector type may be replacing.
     """
-    keys = batch.select(*partition_cols).distinct()
-    return stored.join(F.broadcast(keys), partition_cols, "left_semi")
+    values = [tuple(r) for r in batch.select(*partition_cols).distinct().collect()]
+    if not values:
+        return stored.limit(0)
+    cond = None
+    for value in values:
+        match = None
+        for col, v in zip(partition_cols, value):
+            term = F.col(col) == F.lit(v)
+            match = term if match is None else match & term
+        cond = match if cond is None else cond | match
+    return stored.filter(cond)
 
 
 def publish(spark: SparkSession, merged: DataFrame, path: str,

@@ -28,8 +28,8 @@ WATERMARK_DELAY = "5 seconds"
 
 def topic_stream(spark: SparkSession, path: str, schema, max_files: int | None = None
                  ) -> DataFrame:
-    """A landed topic folder read as a stream with its declared schema."""
-    reader = spark.readStream.schema(schema)
+    """A landed topic folder (files at any depth) read as a stream with its declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -47,10 +47,18 @@ def kafka_frames(spark: SparkSession, servers: str, topic: str,
                       "value", F.col("timestamp").alias("broker_ts"))
 
 
-def watermarked_bets(bets: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Typed bets with the event-time watermark, de-duplicated within it."""
+def window_stats_stream(bets: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Sliding-window bet statistics of a bet stream, each delivered bet counted once.
+
+    Copies are dropped per (player, table, window, event) rather than per
+    event: the de-duplication state then expires with the window, and a late
+    bet is judged late per window, so it still joins the windows that are
+    open and misses only those already closed.
+    """
     typed = tables.typed_bets(bets).withWatermark("event_time", delay)
-    return typed.dropDuplicatesWithinWatermark(["event_id"])
+    windowed = detectors.windowed_bets(typed).dropDuplicates(
+        ["player_id", "table_id", "window", "event_id"])
+    return detectors.aggregate_window_stats(windowed)
 
 
 def watermarked_seats(seats: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -74,9 +82,7 @@ def start_window_detectors(bets: DataFrame, table_path: str, checkpoint: str,
     Append mode emits each window once, when the watermark passes its end;
     rows later than that miss the window, as a stream run should.
     """
-    stats = detectors.window_bet_stats(watermarked_bets(bets, delay))
-    candidates = detectors.anomaly_candidates(
-        detectors.card_counting_from_stats(stats), detectors.bet_spread_from_stats(stats), None)
+    candidates = detectors.window_candidates(window_stats_stream(bets, delay))
     writer = (candidates.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_anomaly_writer(table_path)))
