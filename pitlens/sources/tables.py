@@ -81,17 +81,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+# Columns that describe a delivery rather than the event; they differ between
+# copies of one event.
+DELIVERY_COLUMNS = ("ingest_ts", "broker_ts", "topic", "partition", "offset", "key")
+
+
 def distinct_events(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``event_id``, keeping only ``columns``.
+    """One row per ``event_id``, keeping only ``columns`` (default: the payload).
 
-    The shuffle is hashed on the random event id, so it spreads evenly even
+    Copies of an event share its payload and differ only in delivery
+    columns, so a ``distinct`` over payload columns removes them. It plans as
+    a hash aggregate with a map-side partial step (no sort), and its shuffle
+    hashes the random event id along with the rest, so it spreads evenly even
     when one table or player holds a large share of the rows.
     """
-    if columns is not None:
-        if "event_id" not in columns:
-            columns = ["event_id", *columns]
-        df = df.select(*columns)
-    return df.dropDuplicates(["event_id"])
+    if columns is None:
+        columns = [c for c in df.columns if c not in DELIVERY_COLUMNS]
+    elif "event_id" not in columns:
+        columns = ["event_id", *columns]
+    return df.select(*columns).distinct()
 
 
 def bets(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
