@@ -128,7 +128,7 @@ def latest(*fields: str, order: tuple[str, ...] = ("timestamp", "event_id")) ->
     """Aggregate keeping the fields of the newest row by ``order``.
 
     ``max`` over a struct is a partial aggregate, so a hot key is combined on
-    the map side instead of sorting all its rows in one task.
+    the map side instead of arriving whole in one task.
     """
     return F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in fields]))
 

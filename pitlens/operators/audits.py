@@ -1,8 +1,9 @@
 """Audits and roll-ups of recorded play against the rules of the game.
 
 Inputs are distinct typed events. Per-player "first" and "last" rows use
-``min``/``max`` over structs, which are partial aggregates, instead of
-sorting each group.
+``min``/``max`` over structs: partial aggregates combined on the map side,
+so a hot player is reduced before the shuffle instead of landing whole in
+one window partition.
 """
 
 from __future__ import annotations

@@ -205,8 +205,8 @@ def reduce_candidates(candidates: DataFrame) -> DataFrame:
     """One stored row per (player, type, detection time), with storage precision.
 
     Where several tables or seats share a key, the highest confidence wins,
-    then the highest metric. The reduction is a ``max`` over a struct, a
-    partial aggregate that needs no sort.
+    then the highest metric. The reduction is a ``max`` over a struct: a
+    partial aggregate, so a hot key is combined on the map side.
     """
     best = candidates.groupBy(*ANOMALY_KEY).agg(
         F.max(F.struct("anomaly_confidence", "metric", "tie", "count_corr", "bet_spread",

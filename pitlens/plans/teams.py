@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlens.operators import teams
 from pitlens.plans.common import as_of_column, minus, stored_anomalies
+from pitlens.sinks.tables import upsert_teams
 from pitlens.sources import tables
 
 LOOKBACK = "2 HOURS"
@@ -66,3 +67,12 @@ def pair_correlation_upsert(spark: SparkSession, base: str, as_of=None) -> DataF
     return co_presence_pairs(spark, base, as_of).select(
         F.col("player_1").alias("player_id_1"), F.col("player_2").alias("player_id_2"),
         end.alias("window_end"), "shared_rounds")
+
+
+def refresh_teams(spark: SparkSession, base: str, teams_path: str, as_of=None) -> None:
+    """The periodic team job: detect teams for ``as_of`` and upsert them.
+
+    Running it twice for the same ``as_of`` leaves the same table; a
+    scheduler calls it every 30 minutes with the new reference time.
+    """
+    upsert_teams(spark, team_detection(spark, base, as_of), teams_path)

@@ -75,3 +75,45 @@ def write_dimensions(players: DataFrame, game_tables: DataFrame, out_base: str)
     """Replace both stored dimensions under ``out_base``."""
     dimension_load(players).write.mode("overwrite").parquet(f"{out_base}/players")
     game_tables.write.mode("overwrite").parquet(f"{out_base}/tables")
+
+
+# Column defaults of the stored dimensions, applied when a bulk file omits them.
+PLAYER_DEFAULTS = {"skill": "1.00", "counting": "0.00", "kelly_unit": "0.0000",
+                   "max_session_loss_pct": "0.50", "max_session_win_pct": "1.00"}
+TABLE_DEFAULTS = {"table_min": "25.00", "table_max": "5000.00", "num_decks": "6",
+                  "penetration": "0.65"}
+
+PLAYER_TYPES = {
+    "player_id": "string", "player_name": "string", "role": "string", "team_id": "string",
+    "team_name": "string", "bankroll": "decimal(12,2)", "initial_bankroll": "decimal(12,2)",
+    "skill": "decimal(3,2)", "counting": "decimal(3,2)", "kelly_unit": "decimal(5,4)",
+    "bet_spread": "string", "entry_tc": "decimal(4,2)", "exit_tc": "decimal(4,2)",
+    "max_session_loss_pct": "decimal(3,2)", "max_session_win_pct": "decimal(3,2)",
+}
+TABLE_TYPES = {"table_id": "string", "table_min": "decimal(10,2)",
+               "table_max": "decimal(10,2)", "num_decks": "int", "penetration": "decimal(3,2)"}
+
+
+def read_tab_separated(spark, path: str, types: dict[str, str],
+                       defaults: dict[str, str]) -> DataFrame:
+    """Rows of a tab-separated bulk file with a header line; ``\\N`` is NULL.
+
+    Columns are typed from ``types``; a column the file omits takes its
+    default (NULL when it has none).
+    """
+    raw = (spark.read.option("sep", "\t").option("header", "true")
+           .option("nullValue", "\\N").option("quote", "\u0000").csv(path))
+    cols = []
+    for name, dtype in types.items():
+        if name in raw.columns:
+            cols.append(F.col(name).cast(dtype).alias(name))
+        else:
+            cols.append(F.lit(defaults.get(name)).cast(dtype).alias(name))
+    return raw.select(*cols)
+
+
+def load_dimension_files(spark, players_path: str, tables_path: str, out_base: str) -> None:
+    """Replace both stored dimensions from tab-separated bulk files."""
+    players = read_tab_separated(spark, players_path, PLAYER_TYPES, PLAYER_DEFAULTS)
+    game_tables = read_tab_separated(spark, tables_path, TABLE_TYPES, TABLE_DEFAULTS)
+    write_dimensions(players, game_tables, out_base)

@@ -180,6 +180,7 @@ def test_feed_stream_writes_each_event_once_across_restart(spark):
     payload = ('{"event_id":"f1","timestamp":%d,"table_id":"T1","round_id":"r0",'
                '"event_type":"round_end","round_number":3}' % (T0 + 99 * SEC)).encode()
     frame = bytes([0, 0, 0, 0, 45]) + payload
+    # The second frame is deliberately damaged (wrong first byte), made up for the test.
     messages = spark.createDataFrame(
         [("blackjack", 0, 0, "T1", bytearray(frame), datetime(2025, 3, 14, 0, 2)),
          ("blackjack", 0, 1, "T1", bytearray(b"\x01broken"), datetime(2025, 3, 14, 0, 2))],
@@ -196,3 +197,43 @@ def test_feed_stream_writes_each_event_once_across_restart(spark):
     assert got == {
         "P1-0-0": "Bet $100  (bankroll: $1000)", "P1-0-1": "Bet $125  (bankroll: $1000)",
         "seat-5-0": "Wonged in  (true count: 1.2)", "f1": "Round 3 ended"}
+
+
+def test_dimension_files_replace_both_dimensions(spark):
+    from pitlens.sources.dimensions import load_dimension_files
+
+    root = scratch()
+    # Made-up bulk rows: a NULL name, a tab-free name and omitted profile columns.
+    with open(f"{root}/players.tsv", "w") as fh:
+        fh.write("player_id\tplayer_name\trole\tteam_id\tteam_name\tbankroll\t"
+                 "initial_bankroll\tbet_spread\n")
+        fh.write('P1\t\\N\tcasual\t\\N\t\\N\t500.00\t500.00\t{"1": 1, "2": "2"}\n')
+        fh.write("P2\tAna Bel\tadvantage\t\\N\t\\N\t9000.50\t9000.50\t\\N\n")
+    with open(f"{root}/tables.tsv", "w") as fh:
+        fh.write("table_id\ttable_min\ttable_max\n")
+        fh.write("T1\t50.00\t1000.00\n")
+    out = f"{root}/dims"
+    load_dimension_files(spark, f"{root}/players.tsv", f"{root}/tables.tsv", out)
+    load_dimension_files(spark, f"{root}/players.tsv", f"{root}/tables.tsv", out)
+    players = {r.player_id: r for r in spark.read.parquet(f"{out}/players").collect()}
+    assert len(players) == 2 and players["P1"].player_name is None
+    assert players["P1"].bet_ramp == {1: 1.0, 2: 2.0} and players["P2"].bet_ramp is None
+    assert players["P2"].skill == Decimal("1.00") and players["P2"].kelly_unit == Decimal("0")
+    tables_out = spark.read.parquet(f"{out}/tables").collect()
+    assert len(tables_out) == 1 and tables_out[0].num_decks == 6
+
+
+def test_team_refresh_is_repeatable(spark):
+    import os
+
+    from pitlens.plans.teams import refresh_teams, team_detection
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    path = f"{scratch()}/teams"
+    refresh_teams(spark, base, path)
+    refresh_teams(spark, base, path)
+    stored = sorted(tuple(r) for r in spark.read.parquet(path).select(
+        "detected_team_id", "member_count", "team_name").collect())
+    fresh = sorted(tuple(r) for r in team_detection(spark, base).select(
+        "detected_team_id", "member_count", "team_name").collect())
+    assert stored == fresh and stored
