@@ -29,12 +29,24 @@ def minus(ts: F.Column, interval: str) -> F.Column:
     return ts - F.expr(f"INTERVAL {interval}")
 
 
-def typed_bets(spark: SparkSession, base: str) -> DataFrame:
-    return tables.typed_bets(tables.bets(spark, base))
+def typed_bets(spark: SparkSession, base: str, columns: list[str] | None = None
+               ) -> DataFrame:
+    """Distinct bets with a whole-second event time; all fields unless narrowed."""
+    return tables.typed_bets(tables.bets(spark, base, columns))
 
 
-def typed_seats(spark: SparkSession, base: str) -> DataFrame:
-    return tables.typed_seats(tables.seats(spark, base))
+def typed_seats(spark: SparkSession, base: str, columns: list[str] | None = None
+                ) -> DataFrame:
+    return tables.typed_seats(tables.seats(spark, base, columns))
+
+
+def detector_bets(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct bets narrowed to what the window detectors read."""
+    return typed_bets(spark, base, tables.DETECTOR_BET_COLUMNS)
+
+
+def detector_seats(spark: SparkSession, base: str) -> DataFrame:
+    return typed_seats(spark, base, tables.DETECTOR_SEAT_COLUMNS)
 
 
 def frames(spark: SparkSession, base: str) -> DataFrame:
@@ -73,7 +85,7 @@ def event_log(spark: SparkSession, base: str) -> DataFrame:
 
 def stored_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """The anomaly table as the three detectors would leave it after a full replay."""
-    return detectors.all_detectors(typed_bets(spark, base), typed_seats(spark, base))
+    return detectors.all_detectors(detector_bets(spark, base), detector_seats(spark, base))
 
 
 def report_alerts(spark: SparkSession, base: str, as_of=None,

@@ -121,14 +121,28 @@ def with_event_time(df: DataFrame, micros: bool = False) -> DataFrame:
     return df.withColumn("event_time", make(F.col("timestamp")))
 
 
+TYPED_BET_COLUMNS = ["event_id", "event_time", "table_id", "round_id", "player_id", "team_id",
+                     "bet_amount", "bankroll_after", "true_count", "cards_remaining",
+                     "is_shuffle"]
+TYPED_SEAT_COLUMNS = ["event_id", "event_time", "table_id", "round_id", "player_id", "team_id",
+                      "true_count", "cards_remaining"]
+
+# What the detectors read; narrower than the topic, so the scan reads less.
+DETECTOR_BET_COLUMNS = ["timestamp", "table_id", "player_id", "bet_amount", "true_count",
+                        "is_shuffle"]
+DETECTOR_SEAT_COLUMNS = ["timestamp", "table_id", "player_id", "true_count"]
+
+
 def typed_bets(df: DataFrame) -> DataFrame:
-    """Bets in the detectors' shape: declared fields plus whole-second time."""
-    return with_event_time(df).select(
-        "event_id", "event_time", "table_id", "round_id", "player_id", "team_id",
-        "bet_amount", "bankroll_after", "true_count", "cards_remaining", "is_shuffle")
+    """Bets with a whole-second ``event_time``, in the declared field order.
+
+    Fields ``df`` does not carry are left out, so callers can narrow the
+    scan before de-duplication.
+    """
+    timed = with_event_time(df)
+    return timed.select(*[c for c in TYPED_BET_COLUMNS if c in timed.columns])
 
 
 def typed_seats(df: DataFrame) -> DataFrame:
-    return with_event_time(df).select(
-        "event_id", "event_time", "table_id", "round_id", "player_id", "team_id",
-        "true_count", "cards_remaining")
+    timed = with_event_time(df)
+    return timed.select(*[c for c in TYPED_SEAT_COLUMNS if c in timed.columns])
