@@ -76,3 +76,22 @@ def refresh_teams(spark: SparkSession, base: str, teams_path: str, as_of=None) -
     scheduler calls it every 30 minutes with the new reference time.
     """
     upsert_teams(spark, team_detection(spark, base, as_of), teams_path)
+
+
+def teams_from_store(spark: SparkSession, anomalies_path: str, event_log_path: str,
+                     players: DataFrame, as_of=None) -> DataFrame:
+    """Team detection from the stored anomaly table and event log.
+
+    This is the periodic job's input in production: the tables the
+    continuous detectors and the feed keep up to date. Bets are the log's
+    BET rows, with their microsecond event times.
+    """
+    end = as_of_column(as_of)
+    since = minus(end, LOOKBACK)
+    anomalies = spark.read.parquet(anomalies_path)
+    log = spark.read.parquet(event_log_path).filter(F.col("event_type") == "BET")
+    flagged = teams.flagged_players(anomalies, since)
+    pairs = teams.co_presence_pairs(log.select("table_id", "round_id", "player_id",
+                                               "event_time"), flagged, since)
+    clusters = teams.team_clusters(pairs, end)
+    return teams.detected_teams(clusters, teams.team_accuracy(clusters, players))

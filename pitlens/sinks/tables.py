@@ -165,3 +165,22 @@ def upsert_pairs(spark: SparkSession, pairs: DataFrame, path: str) -> None:
         old = _touched(stored, new, ["window_date"])
         new = new.unionByName(old.join(new.select(*PAIR_KEY), PAIR_KEY, "left_anti"))
     publish(spark, new, path, ["window_date"])
+
+
+QUARANTINE_KEY = ["topic", "partition", "offset"]
+
+
+def quarantine_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Keep undecodable frames, once per (topic, partition, offset), by day of arrival.
+
+    ``rejects`` carries ``broker_ts`` for the day partition. A frame written
+    again (a replayed batch) is not added twice.
+    """
+    new = rejects.dropDuplicates(QUARANTINE_KEY).withColumn(
+        "arrival_date", F.to_date("broker_ts"))
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        old = _touched(stored, new, ["arrival_date"])
+        new = old.unionByName(new.join(old.select(*QUARANTINE_KEY), QUARANTINE_KEY,
+                                       "left_anti"))
+    publish(spark, new, path, ["arrival_date"])

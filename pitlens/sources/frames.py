@@ -91,12 +91,14 @@ def decode_frames(messages: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def reject_frames(messages: DataFrame, registry: DataFrame) -> DataFrame:
+def reject_frames(messages: DataFrame, registry: DataFrame,
+                  with_arrival: bool = False) -> DataFrame:
     """Every frame that cannot be decoded, with the first reason that applies."""
     bad = _classified(messages, registry).filter(F.col("reason").isNotNull())
+    extra = ["broker_ts"] if with_arrival else []
     return bad.select(
         "topic", "partition", "offset", "key", "value_length",
         F.when(F.col("reason").isin("empty", "bad_magic"), F.lit(None).cast("bigint"))
         .otherwise(F.col("schema_id")).alias("schema_id"),
-        "reason",
+        "reason", *extra,
     )

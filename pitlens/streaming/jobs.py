@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitlens.operators import detectors, feed
-from pitlens.sinks.tables import insert_new_events, upsert_anomalies
+from pitlens.sinks.tables import insert_new_events, quarantine_rejects, upsert_anomalies
 from pitlens.sources import tables
-from pitlens.sources.frames import decode_frames
+from pitlens.sources.frames import decode_frames, reject_frames
 
 WATERMARK_DELAY = "5 seconds"
 
@@ -47,6 +47,27 @@ def kafka_frames(spark: SparkSession, servers: str, topic: str,
                       "value", F.col("timestamp").alias("broker_ts"))
 
 
+def bet_ingest_stream(spark: SparkSession, path: str, delay: str = WATERMARK_DELAY,
+                      max_files: int | None = None) -> DataFrame:
+    """The bet topic as typed bets with a whole-second event time and its watermark.
+
+    Copies arriving within the watermark are dropped; the de-duplication
+    state lives in the query's checkpoint, so a restart does not emit a bet
+    twice.
+    """
+    bets = topic_stream(spark, path, tables.BET_SCHEMA, max_files)
+    typed = tables.typed_bets(bets).withWatermark("event_time", delay)
+    return typed.dropDuplicatesWithinWatermark(["event_id"])
+
+
+def seat_ingest_stream(spark: SparkSession, path: str, delay: str = WATERMARK_DELAY,
+                       max_files: int | None = None) -> DataFrame:
+    """The seat topic as typed seats with a whole-second event time and its watermark."""
+    seats = topic_stream(spark, path, tables.SEAT_SCHEMA, max_files)
+    typed = tables.typed_seats(seats).withWatermark("event_time", delay)
+    return typed.dropDuplicatesWithinWatermark(["event_id"])
+
+
 def window_stats_stream(bets: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Sliding-window bet statistics of a bet stream, each delivered bet counted once.
 
@@ -156,3 +177,21 @@ def run_feed(spark: SparkSession, landed: dict[str, str], registry: DataFrame, l
         topic_stream(spark, landed["blackjack"], tables.MESSAGE_SCHEMA, max_files),
         registry)
     start_feed(rows, log_path, checkpoint, {"availableNow": True}).awaitTermination()
+
+
+def start_quarantine(messages: DataFrame, registry: DataFrame, quarantine_path: str,
+                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write every undecodable frame of the shared topic to the quarantine table.
+
+    Decoding skips these frames without stopping; this query keeps them, with
+    the reason, so they can be inspected and replayed.
+    """
+    rejects = reject_frames(messages, registry, with_arrival=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        quarantine_rejects(batch.sparkSession, batch, quarantine_path)
+
+    writer = rejects.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()

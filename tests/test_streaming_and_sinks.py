@@ -237,3 +237,66 @@ def test_team_refresh_is_repeatable(spark):
     fresh = sorted(tuple(r) for r in team_detection(spark, base).select(
         "detected_team_id", "member_count", "team_name").collect())
     assert stored == fresh and stored
+
+
+def test_quarantine_keeps_each_rejected_frame_once(spark):
+    root = scratch()
+    payload = b'{"event_id":"f1","timestamp":1,"table_id":"T1","round_id":"r0"}'
+    # Made-up frames: one good, one with a wrong first byte, one empty.
+    rows = [("blackjack", 0, 0, "T1", bytearray(bytes([0, 0, 0, 0, 45]) + payload),
+             datetime(2025, 3, 14, 0, 2)),
+            ("blackjack", 0, 1, "T1", bytearray(b"\x07junk"), datetime(2025, 3, 14, 0, 2)),
+            ("blackjack", 0, 2, "T1", bytearray(b""), datetime(2025, 3, 14, 0, 3))]
+    spark.createDataFrame(rows, tables.MESSAGE_SCHEMA).write.parquet(f"{root}/frames/p1")
+    registry = spark.createDataFrame([(45, "blackjack-value", 1, "round_end", "{}")],
+                                     "schema_id bigint, subject string, version int, "
+                                     "event_type string, schema_text string")
+    for _ in range(2):
+        q = jobs.start_quarantine(
+            jobs.topic_stream(spark, f"{root}/frames", tables.MESSAGE_SCHEMA), registry,
+            f"{root}/quarantine", f"{root}/checkpoint", {"availableNow": True})
+        q.awaitTermination()
+    spark.createDataFrame(rows[1:2], tables.MESSAGE_SCHEMA).write.parquet(f"{root}/frames/p2")
+    q = jobs.start_quarantine(
+        jobs.topic_stream(spark, f"{root}/frames", tables.MESSAGE_SCHEMA), registry,
+        f"{root}/quarantine", f"{root}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    got = sorted((r.offset, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect())
+    assert got == [(1, "bad_magic"), (2, "empty")]
+
+
+def test_teams_from_stored_tables_match_replay(spark):
+    import os
+
+    from pitlens.plans.common import event_log
+    from pitlens.plans.teams import team_detection, teams_from_store
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = scratch()
+    all_bets = tables.typed_bets(tables.bets(spark, base))
+    all_seats = tables.typed_seats(tables.seats(spark, base))
+    stats = detectors.window_bet_stats(all_bets)
+    candidates = detectors.window_candidates(stats).unionByName(
+        detectors.anomaly_candidates(None, None, detectors.detect_wonging(all_seats)))
+    sinks.upsert_anomalies(spark, candidates, f"{root}/anomalies")
+    sinks.insert_new_events(spark, event_log(spark, base), f"{root}/log")
+    players = tables.read_table(spark, base, "players")
+    stored = teams_from_store(spark, f"{root}/anomalies", f"{root}/log", players)
+    replay = team_detection(spark, base)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, replay.collect()))
+    assert stored.count() > 0
+
+
+def test_bet_ingest_stream_matches_batch_ingest(spark):
+    root = scratch()
+    rows = bet_rows(0, "P1", [0, 1, 2]) + bet_rows(0, "P1", [0])  # the last row is a copy
+    bets_frame(spark, rows).write.parquet(f"{root}/bets/p1")
+    out = f"{root}/ingested"
+    q = (jobs.bet_ingest_stream(spark, f"{root}/bets").writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", f"{root}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    batch = sorted(tuple(r) for r in tables.typed_bets(
+        tables.distinct_events(bets_frame(spark, rows), tables.BET_COLUMNS)).collect())
+    assert got == batch and len(got) == 3
