@@ -20,7 +20,8 @@ PLAN_MODULES = (audits, detection, dimensions, feed, monitoring, reports, teams)
 # the k rows of a top-k, and one summary row per arrival minute.
 BOUNDED_GLOBAL_WINDOWS = {"top_threats", "late_bet_report"}
 
-SKIP = {"counter_classifier", "team_components", "refresh_teams", "dealt_cards",
+SKIP = {"counter_classifier", "team_components", "refresh_teams", "teams_from_store",
+        "dealt_cards",
         "logged_actions"}
 
 
