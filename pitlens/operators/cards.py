@@ -2,7 +2,7 @@
 
 Cards are ``card_dealt`` events with ``timestamp`` (epoch microseconds),
 ``table_id``, ``round_id``, ``recipient_type``, ``recipient_id``,
-``hand_index``, ``card_rank``, ``is_hidden``, ``true_count`` and
+``hand_index``, ``card_rank``, ``hand_value_after``, ``true_count`` and
 ``cards_remaining``. Work per shoe or per round runs in windows keyed by
 shoe or round, which are bounded by the size of a shoe; work per table goes
 through the bucketed helpers in :mod:`pitlens.operators.sequence`.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlens.functions.columns import card_value, hilo_tag
+from pitlens.functions.columns import card_value, hilo_tag, latest
 from pitlens.operators.joins import bounded_broadcast
 from pitlens.operators.sequence import with_previous, with_running_count
 
@@ -144,3 +144,22 @@ def dealer_upcard_bust_rate(cards: DataFrame) -> DataFrame:
         .withColumn("bust_rate", F.col("busts") / F.col("hands"))
         .filter(F.col("upcard_value").isNotNull())
         .orderBy("upcard_value"))
+
+
+def card_gap_audit(cards: DataFrame) -> DataFrame:
+    """Hands whose recomputed total disagrees with the last logged running total.
+
+    Each dealt card logs the hand's value after it; when a frame is lost in
+    transit, the cards that did arrive add up to less than the last logged
+    value. Such hands cannot be settled or audited from the cards alone, and
+    their count per table shows how much of the shared topic is lost.
+    """
+    totals = hand_totals(cards)
+    last = cards.groupBy("table_id", "round_id", "recipient_id", "hand_index").agg(
+        latest("hand_value_after").alias("last"))
+    joined = totals.join(last, ["table_id", "round_id", "recipient_id", "hand_index"])
+    logged = F.col("last.hand_value_after")
+    return joined.filter(logged.isNotNull() & (logged != F.col("value"))).select(
+        "table_id", "round_id", "recipient_id", "hand_index", "cards",
+        F.col("value").alias("recomputed_value"), logged.cast("int").alias("logged_value"),
+        (logged - F.col("value")).cast("int").alias("value_gap"))

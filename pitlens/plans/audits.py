@@ -10,7 +10,8 @@ from pitlens.plans.common import all_events, frame_events, stored_anomalies
 from pitlens.sources import tables
 
 CARD_COLUMNS = ["event_id", "timestamp", "table_id", "round_id", "recipient_type",
-                "recipient_id", "hand_index", "card_rank", "true_count", "cards_remaining"]
+                "recipient_id", "hand_index", "card_rank", "hand_value_after", "true_count",
+                "cards_remaining"]
 
 
 def dealt_cards(spark: SparkSession, base: str) -> DataFrame:
@@ -61,6 +62,11 @@ def dealer_rule_audit(spark: SparkSession, base: str) -> DataFrame:
         tables.outcomes(spark, base, ["table_id", "round_id", "result"]))
 
 
+def card_gap_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Hands where a dealt card was lost in transit."""
+    return cards.card_gap_audit(dealt_cards(spark, base))
+
+
 def dealer_upcard_bust_rate(spark: SparkSession, base: str) -> DataFrame:
     """Dealer bust rate per up-card value."""
     return cards.dealer_upcard_bust_rate(dealt_cards(spark, base))
