@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitlens.operators import audits, cards, play, sessions
 from pitlens.plans.common import all_events, frame_events, stored_anomalies
