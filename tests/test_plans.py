@@ -73,3 +73,21 @@ def test_detectors_ignore_input_order_and_partitioning(spark, sf001):
                                                              shuffled_seats).collect())
     assert again == base
     assert all(0 <= float(r[3]) <= 1 for r in base)
+
+
+def test_sequence_helpers_do_not_depend_on_bucket_size(spark, sf001):
+    from pitlens.operators.sequence import with_previous, with_running_count
+    from pitlens.plans.audits import dealt_cards
+
+    cards = dealt_cards(spark, sf001).select("event_id", "timestamp", "table_id",
+                                             "cards_remaining")
+
+    def run(target):
+        prev = with_previous(cards, ["table_id"], "cards_remaining", "prev",
+                             target_rows=target)
+        flagged = prev.withColumn("new", F.col("prev").isNull()
+                                  | (F.col("cards_remaining") > F.col("prev")))
+        out = with_running_count(flagged, ["table_id"], "new", "shoe", target_rows=target)
+        return sorted(tuple(r) for r in out.select("event_id", "prev", "shoe").collect())
+
+    assert run(5) == run(10**9)
