@@ -79,12 +79,18 @@ def event_time_micros(ts_micros: Column) -> Column:
 
 
 def to_timestamp_utc(value) -> Column:
-    """A literal timestamp from a ``datetime`` or ISO text, read as UTC."""
-    if isinstance(value, _dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        value = value.isoformat(sep=" ")
-    return F.to_timestamp(F.lit(str(value)))
+    """A literal timestamp from a ``datetime`` or ISO text, read as UTC.
+
+    It is built from epoch microseconds, so it does not depend on the
+    session time zone.
+    """
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.fromisoformat(str(value))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    micros = (value - epoch) // _dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def stored_decimal(value: Column, precision: int, scale: int) -> Column:
