@@ -91,3 +91,13 @@ def test_sequence_helpers_do_not_depend_on_bucket_size(spark, sf001):
         return sorted(tuple(r) for r in out.select("event_id", "prev", "shoe").collect())
 
     assert run(5) == run(10**9)
+
+
+def test_command_line_lists_and_finds_queries(capsys):
+    from pitlens.__main__ import main, plan_functions
+
+    found = plan_functions()
+    assert {"card_counting_alerts", "threat_queue", "shoe_segments", "dimension_load"} <= set(found)
+    assert main(["--list"]) == 0
+    assert "team_detection" in capsys.readouterr().out
+    assert main(["no_such_query", "x", "y"]) == 2
