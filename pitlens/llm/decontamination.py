@@ -1,8 +1,8 @@
 """Documents that hold passages of an evaluation benchmark.
 
 The benchmark's word windows are hashed into a set that every task receives;
-each document's windows are looked up there, and a hit counts once the words
-themselves agree. Everything is DataFrame expressions.
+each document's windows are looked up there, and a hit counts only if a second,
+independent hash agrees, 96 bits in all. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -27,16 +27,17 @@ def normalised_words(text: Column) -> Column:
 
 
 def _window_hashes(words: str, span: str) -> Column:
-    """One hash for each run of ``span`` words, in order."""
+    """``hash, check`` for each run of ``span`` words, in order."""
     return F.expr(f"""
         CASE WHEN size({words}) >= {span} THEN
             transform(sequence(1, size({words}) - {span} + 1),
-                      i -> xxhash64(slice({words}, i, {span})))
+                      i -> named_struct(
+                          'hash', xxhash64(slice({words}, i, {span})), 'check', hash(slice({words}, i, {span}))))
         ELSE array() END""")
 
 
 def benchmark_windows(benchmark: DataFrame, span: int = 10) -> DataFrame:
-    """``hash, span, window, item_ids`` of every distinct window of the items.
+    """``hash, check, span, item_ids`` of every distinct window of the items.
 
     An item of fewer than ``span`` words is one window; one without words has none.
     """
@@ -44,10 +45,8 @@ def benchmark_windows(benchmark: DataFrame, span: int = 10) -> DataFrame:
                               normalised_words(F.col("text")).alias("words"))
              .filter("size(words) > 0")
              .withColumn("span", F.least(F.size("words"), F.lit(span))))
-    return (items.select("item_id", "words", "span",
-                         F.posexplode_outer(_window_hashes("words", "span")).alias("start", "hash"))
-            .select("item_id", "span", "hash", F.expr("slice(words, start + 1, span)").alias("window"))
-            .groupBy("hash", "span", "window")
+    return (items.select("item_id", "span", F.explode_outer(_window_hashes("words", "span")).alias("window"))
+            .groupBy("window.hash", "window.check", "span")
             .agg(F.collect_set("item_id").alias("item_ids")))
 
 
@@ -66,9 +65,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Data
     # array first, which would split the text again for each window.
     texts = docs.select("doc_id", normalised_words(F.col("text")).alias("words"))
     scanned = [texts.filter(F.size("words") >= n)
-               .select("doc_id", "words", _window_hashes("words", str(n)).alias("hashes"))
-               .select("doc_id", "words", F.posexplode_outer("hashes").alias("start", "hash"))
-               .withColumn("span", F.lit(n)) for n in sorted(spans)]
+               .select("doc_id", F.posexplode_outer(_window_hashes("words", str(n))).alias("start", "window"))
+               .select("doc_id", "start", "window.hash", "window.check", F.lit(n).alias("span"))
+               for n in sorted(spans)]
     totals = docs.select("doc_id", F.size(normalised_words(F.col("text"))).cast("bigint").alias("n_words"))
     if not scanned:
         return totals.select("*", F.lit(0).cast("bigint").alias("n_hit"),
@@ -76,9 +75,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Data
     rows = scanned[0]
     for more in scanned[1:]:
         rows = rows.union(more)
-    same_words = F.expr("slice(words, start + 1, span) = window")
-    hits = (rows.join(bounded_broadcast(windows, BROADCAST_WINDOWS), ["hash", "span"])
-            .filter(same_words).select("doc_id", "start", "span", "item_ids"))
+    hits = (rows.join(bounded_broadcast(windows, BROADCAST_WINDOWS), ["hash", "check", "span"])
+            .select("doc_id", "start", "span", "item_ids"))
     found = hits.groupBy("doc_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list(
             F.expr("sequence(start, start + span - 1)"))))).cast("bigint").alias("n_hit"),

@@ -93,7 +93,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
     """Fit the model on at most ``sample`` good and ``sample`` unlabelled documents.
 
     ``labels`` has ``doc_id, quality``; only rows that are not held out are
-    read. The share of good ones among them is the estimated class prior.
+    read. Unlabelled documents are drawn from all that are not held out, whatever
+    their label. The share of good ones among them is the estimated class prior.
     The samples are those with the smallest hashes of their ids. Without any
     good document the model gives every text 0.5.
     """
@@ -102,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
     prior = known.agg(F.avg("quality")).first()[0]
     if not prior:
         return Model((0.0,) * len(FEATURES), 0.0)
-    mixed = docs.select("doc_id").filter(~held_out()).join(known, "doc_id", "left_anti")
+    mixed = docs.select("doc_id").filter(~held_out()).distinct()
     drawn = [ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
              for ids in (known.filter("quality = 1"), mixed)]
     chosen = drawn[0].withColumn("good", F.lit(True)).union(drawn[1].withColumn("good", F.lit(False)))
@@ -111,8 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
     values, good = rows[list(FEATURES)].to_numpy(), rows["good"].to_numpy(bool)
     if not good.any():
         return Model((0.0,) * len(FEATURES), 0.0)
-    unlabelled = values[~good] if not good.all() else values
-    return fit(values[good], unlabelled, min(float(prior), 0.99))
+    return fit(values[good], values[~good], min(float(prior), 0.99))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
