@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlens.operators import audits, cards, play, sessions
-from pitlens.plans.common import all_events, frame_events, stored_anomalies
+from pitlens.plans.common import frame_events
+from pitlens.plans.detection import bet_spread_alerts, card_counting_alerts, wonging_alerts
+from pitlens.session import checkpoint_root
 from pitlens.sources import tables
 
 CARD_COLUMNS = ["event_id", "timestamp", "table_id", "round_id", "recipient_type",
@@ -162,8 +166,19 @@ def action_mix_by_role(spark: SparkSession, base: str) -> DataFrame:
     return audits.action_mix_by_role(logged_actions(spark, base), _players(spark, base))
 
 
-def game_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """The games table: one row per game at each table."""
-    alerts = stored_anomalies(spark, base).select("player_id", "anomaly_detected_at")
-    return sessions.game_sessions(all_events(spark, base, ("card_dealt", "action")),
-                                  _game_tables(spark, base), alerts)
+def game_sessions(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The games table: one row per game, written to ``path`` and read back.
+
+    Without a path it is written to a new folder below ``spark.checkpoint.dir``.
+    """
+    starts = frame_events(spark, base, ("round_start",)).filter("round_number = 1")
+    alerts = [alert(spark, base).select("table_id", "anomaly_detected_at")
+              for alert in (card_counting_alerts, bet_spread_alerts, wonging_alerts)]
+    games = sessions.game_sessions(
+        starts, tables.bets(spark, base, ["event_id", "timestamp", "table_id", "round_id", "player_id",
+                                          "bet_amount", "is_shuffle"]),
+        tables.outcomes(spark, base, ["event_id", "timestamp", "table_id", "round_id", "payout"]),
+        alerts[0].union(alerts[1]).union(alerts[2]), _game_tables(spark, base))
+    path = path or f"{checkpoint_root(spark)}/games-{uuid.uuid4().hex}"
+    games.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

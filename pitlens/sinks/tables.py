@@ -1,7 +1,9 @@
 """Keyed Parquet tables: upserts and insert-if-absent, safe to replay.
 
-Parquet has no MERGE, so each write reads the stored rows of the partitions
-a batch touches, merges them with the batch, checkpoints the result (cutting
+The event log and the quarantine only grow: a batch adds the rows whose key is not
+stored yet, and stored files stay as they are. For the other tables, as
+Parquet has no MERGE, each write reads the stored rows of the partitions
+a batch touches, merges them with the batch, stages the result (cutting
 the lineage to the files about to be replaced) and overwrites just those
 partitions (dynamic partition overwrite). Every merge is a deterministic
 reduction of stored and new rows, so writing the same batch twice leaves the
@@ -11,6 +13,8 @@ checkpoint does with its last uncommitted batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +24,13 @@ from pitlens.session import checkpoint_root
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while nothing has been written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _touched(stored: DataFrame, batch: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -50,12 +57,29 @@ def _touched(stored: DataFrame, batch: DataFrame, partition_cols: list[str]) ->
 def publish(spark: SparkSession, merged: DataFrame, path: str,
             partition_cols: list[str] | None) -> None:
     """Replace the partitions of ``merged`` (or the whole table) at ``path``."""
-    checkpoint_root(spark)
-    frozen = merged.checkpoint(eager=True)
-    writer = frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    staged = f"{checkpoint_root(spark)}/staged-{uuid.uuid4().hex}"
+    merged.write.parquet(staged)
+    writer = spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], time: str,
+               day: str = "event_date") -> None:
+    """Append the rows whose ``key`` is not stored yet, in partitions by the day of ``time``.
+
+    Stored files are never rewritten, and a batch written again adds nothing.
+    Rows with equal keys must fall on the same day.
+    """
+    new = rows.dropDuplicates(key).withColumn(day, F.to_date(time))
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        new = new.join(_touched(stored, new, [day]).select(*key), key, "left_anti").select(*new.columns)
+    new.write.mode("append").partitionBy(day).parquet(path)
 
 
 # Stored anomaly rows keep the raw ranking values next to the rounded
@@ -118,12 +142,7 @@ def insert_new_events(spark: SparkSession, rows: DataFrame, path: str) -> None:
 
     The first write of an event wins; a batch written again adds nothing.
     """
-    new = rows.dropDuplicates(EVENT_LOG_KEY).withColumn("event_date", F.to_date("event_time"))
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        old = _touched(stored, new, ["event_date"])
-        new = old.unionByName(new.join(old.select(*EVENT_LOG_KEY), EVENT_LOG_KEY, "left_anti"))
-    publish(spark, new, path, ["event_date"])
+    append_new(spark, rows, path, EVENT_LOG_KEY, "event_time")
 
 
 def upsert_teams(spark: SparkSession, teams: DataFrame, path: str) -> None:
@@ -176,11 +195,4 @@ def quarantine_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> No
     ``rejects`` carries ``broker_ts`` for the day partition. A frame written
     again (a replayed batch) is not added twice.
     """
-    new = rejects.dropDuplicates(QUARANTINE_KEY).withColumn(
-        "arrival_date", F.to_date("broker_ts"))
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        old = _touched(stored, new, ["arrival_date"])
-        new = old.unionByName(new.join(old.select(*QUARANTINE_KEY), QUARANTINE_KEY,
-                                       "left_anti"))
-    publish(spark, new, path, ["arrival_date"])
+    append_new(spark, rejects, path, QUARANTINE_KEY, "broker_ts", "arrival_date")

@@ -7,6 +7,8 @@ appended, when reloaded.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +74,10 @@ def default_ramp() -> F.Column:
 
 
 def write_dimensions(players: DataFrame, game_tables: DataFrame, out_base: str) -> None:
-    """Replace both stored dimensions under ``out_base``."""
-    dimension_load(players).write.mode("overwrite").parquet(f"{out_base}/players")
-    game_tables.write.mode("overwrite").parquet(f"{out_base}/tables")
+    """Replace both stored dimensions under ``out_base``, where the table readers find them."""
+    named = players.withColumns({c: clean_text(F.col(c)) for c in ("player_name", "team_name")})
+    named.write.mode("overwrite").parquet(f"{out_base}/players.parquet")
+    game_tables.write.mode("overwrite").parquet(f"{out_base}/game_tables.parquet")
 
 
 # Column defaults of the stored dimensions, applied when a bulk file omits them.
@@ -89,9 +92,11 @@ PLAYER_TYPES = {
     "skill": "decimal(3,2)", "counting": "decimal(3,2)", "kelly_unit": "decimal(5,4)",
     "bet_spread": "string", "entry_tc": "decimal(4,2)", "exit_tc": "decimal(4,2)",
     "max_session_loss_pct": "decimal(3,2)", "max_session_win_pct": "decimal(3,2)",
+    "created_at": "timestamp", "updated_at": "timestamp",
 }
 TABLE_TYPES = {"table_id": "string", "table_min": "decimal(10,2)",
-               "table_max": "decimal(10,2)", "num_decks": "int", "penetration": "decimal(3,2)"}
+               "table_max": "decimal(10,2)", "num_decks": "int", "penetration": "decimal(3,2)",
+               "created_at": "timestamp"}
 
 
 def read_tab_separated(spark, path: str, types: dict[str, str],
@@ -112,8 +117,14 @@ def read_tab_separated(spark, path: str, types: dict[str, str],
     return raw.select(*cols)
 
 
-def load_dimension_files(spark, players_path: str, tables_path: str, out_base: str) -> None:
-    """Replace both stored dimensions from tab-separated bulk files."""
-    players = read_tab_separated(spark, players_path, PLAYER_TYPES, PLAYER_DEFAULTS)
-    game_tables = read_tab_separated(spark, tables_path, TABLE_TYPES, TABLE_DEFAULTS)
+def load_dimension_files(spark, players_path: str, tables_path: str, out_base: str,
+                         load_time: str | None = None) -> None:
+    """Replace both stored dimensions from tab-separated bulk files.
+
+    Timestamps that a file omits are ``load_time``, or the time of the load.
+    """
+    loaded = load_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S+00:00")
+    times = {"created_at": loaded, "updated_at": loaded}
+    players = read_tab_separated(spark, players_path, PLAYER_TYPES, PLAYER_DEFAULTS | times)
+    game_tables = read_tab_separated(spark, tables_path, TABLE_TYPES, TABLE_DEFAULTS | times)
     write_dimensions(players, game_tables, out_base)

@@ -14,12 +14,14 @@ broker directly where the Kafka connector is on the classpath.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitlens.operators import detectors, feed
-from pitlens.sinks.tables import insert_new_events, quarantine_rejects, upsert_anomalies
+from pitlens.sinks.tables import append_new, insert_new_events, quarantine_rejects, upsert_anomalies
 from pitlens.sources import tables
 from pitlens.sources.frames import decode_frames, reject_frames
 
@@ -51,21 +53,28 @@ def bet_ingest_stream(spark: SparkSession, path: str, delay: str = WATERMARK_DEL
                       max_files: int | None = None) -> DataFrame:
     """The bet topic as typed bets with a whole-second event time and its watermark.
 
-    Copies arriving within the watermark are dropped; the de-duplication
-    state lives in the query's checkpoint, so a restart does not emit a bet
-    twice.
+    Stateless, so late bets come through like any other; redelivered copies
+    do too and are left to a keyed sink such as :func:`start_ingest`.
     """
     bets = topic_stream(spark, path, tables.BET_SCHEMA, max_files)
-    typed = tables.typed_bets(bets).withWatermark("event_time", delay)
-    return typed.dropDuplicatesWithinWatermark(["event_id"])
+    return tables.typed_bets(bets).withWatermark("event_time", delay)
 
 
 def seat_ingest_stream(spark: SparkSession, path: str, delay: str = WATERMARK_DELAY,
                        max_files: int | None = None) -> DataFrame:
-    """The seat topic as typed seats with a whole-second event time and its watermark."""
+    """The seat topic as typed seats, late ones and copies included, with its watermark."""
     seats = topic_stream(spark, path, tables.SEAT_SCHEMA, max_files)
-    typed = tables.typed_seats(seats).withWatermark("event_time", delay)
-    return typed.dropDuplicatesWithinWatermark(["event_id"])
+    return tables.typed_seats(seats).withWatermark("event_time", delay)
+
+
+def start_ingest(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+                 ) -> StreamingQuery:
+    """Store an ingest stream's events at ``path``, each ``event_id`` once, however late."""
+    def write(batch: DataFrame) -> None:
+        append_new(batch.sparkSession, batch, path, ["event_id"], "event_time")
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(write))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def window_stats_stream(bets: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -82,17 +91,20 @@ def window_stats_stream(bets: DataFrame, delay: str = WATERMARK_DELAY) -> DataFr
     return detectors.aggregate_window_stats(windowed)
 
 
-def watermarked_seats(seats: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    typed = tables.typed_seats(seats).withWatermark("event_time", delay)
-    return typed.dropDuplicatesWithinWatermark(["event_id"])
+def _each_batch(write: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """A batch function that computes each non-empty micro-batch once and passes it to ``write``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                write(batch)
+        finally:
+            batch.unpersist()
+    return run
 
 
-def _anomaly_writer(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert_anomalies(batch.sparkSession, batch, table_path)
-    return write
+def _anomaly_writer(table_path: str) -> Callable[[DataFrame, int], None]:
+    return _each_batch(lambda batch: upsert_anomalies(batch.sparkSession, batch, table_path))
 
 
 def start_window_detectors(bets: DataFrame, table_path: str, checkpoint: str,
@@ -111,11 +123,10 @@ def start_window_detectors(bets: DataFrame, table_path: str, checkpoint: str,
 
 
 def start_wonging_detector(seats: DataFrame, table_path: str, checkpoint: str,
-                           trigger: dict | None = None,
-                           delay: str = WATERMARK_DELAY) -> StreamingQuery:
-    """The stateless seat detector; late seats still count."""
+                           trigger: dict | None = None) -> StreamingQuery:
+    """The stateless seat detector; late seats still count, and the upsert merges copies."""
     candidates = detectors.anomaly_candidates(
-        None, None, detectors.detect_wonging(watermarked_seats(seats, delay)))
+        None, None, detectors.detect_wonging(tables.typed_seats(seats)))
     writer = (candidates.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_anomaly_writer(table_path)))
@@ -153,11 +164,7 @@ def feed_stream(spark: SparkSession, bets: DataFrame, seats: DataFrame, outcomes
 def start_feed(rows: DataFrame, log_path: str, checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
     """Write event-log rows, each event once; flushed every 2 seconds by default."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        insert_new_events(batch.sparkSession, batch, log_path)
-
+    write = _each_batch(lambda batch: insert_new_events(batch.sparkSession, batch, log_path))
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
 
@@ -188,10 +195,6 @@ def start_quarantine(messages: DataFrame, registry: DataFrame, quarantine_path:
     """
     rejects = reject_frames(messages, registry, with_arrival=True)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        quarantine_rejects(batch.sparkSession, batch, quarantine_path)
-
+    write = _each_batch(lambda batch: quarantine_rejects(batch.sparkSession, batch, quarantine_path))
     writer = rejects.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()

@@ -82,10 +82,24 @@ def test_event_log_insert_writes_each_event_once(spark):
         "event_id string, event_time timestamp, table_id string, round_id string, "
         "event_type string, player_id string, summary string, bankroll_after decimal(12,2)")
     sinks.insert_new_events(spark, rows.unionByName(rows), path)
-    later = rows.withColumn("summary", F.lit("changed"))
-    sinks.insert_new_events(spark, later, path)
+    before = set(spark.read.parquet(path).inputFiles())
+    changed = rows.withColumn("summary", F.lit("changed"))
+    sinks.insert_new_events(spark, changed, path)
     stored = spark.read.parquet(path).collect()
     assert len(stored) == 1 and stored[0].summary.startswith("Bet $25")
+    sinks.insert_new_events(spark, changed.withColumn("event_id", F.lit("e2")), path)
+    assert before <= set(spark.read.parquet(path).inputFiles())  # nothing stored was rewritten
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_late_seat_still_raises_its_alert(spark):
+    root = scratch()
+    table, checkpoint = f"{root}/anomalies", f"{root}/checkpoint"
+    for name, start in (("part1", 7200), ("part2", 10)):
+        spark.createDataFrame(seat_rows(start, [2.5]), tables.SEAT_SCHEMA).write.parquet(f"{root}/seats/{name}")
+        seats = jobs.topic_stream(spark, f"{root}/seats", tables.SEAT_SCHEMA)
+        jobs.start_wonging_detector(seats, table, checkpoint).awaitTermination()
+    assert sinks.read_anomalies(spark, table).count() == 2
 
 
 def test_team_upsert_keeps_name_and_replaces_nulls(spark):
@@ -215,11 +229,12 @@ def test_dimension_files_replace_both_dimensions(spark):
     out = f"{root}/dims"
     load_dimension_files(spark, f"{root}/players.tsv", f"{root}/tables.tsv", out)
     load_dimension_files(spark, f"{root}/players.tsv", f"{root}/tables.tsv", out)
-    players = {r.player_id: r for r in spark.read.parquet(f"{out}/players").collect()}
+    players = {r.player_id: r for r in tables.read_table(spark, out, "players").collect()}
     assert len(players) == 2 and players["P1"].player_name is None
-    assert players["P1"].bet_ramp == {1: 1.0, 2: 2.0} and players["P2"].bet_ramp is None
+    assert players["P1"].bet_spread == '{"1": 1, "2": "2"}' and players["P2"].bet_spread is None
+    assert players["P1"].created_at is not None and players["P1"].updated_at is not None
     assert players["P2"].skill == Decimal("1.00") and players["P2"].kelly_unit == Decimal("0")
-    tables_out = spark.read.parquet(f"{out}/tables").collect()
+    tables_out = tables.read_table(spark, out, "game_tables").collect()
     assert len(tables_out) == 1 and tables_out[0].num_decks == 6
 
 
@@ -289,14 +304,15 @@ def test_teams_from_stored_tables_match_replay(spark):
 
 def test_bet_ingest_stream_matches_batch_ingest(spark):
     root = scratch()
-    rows = bet_rows(0, "P1", [0, 1, 2]) + bet_rows(0, "P1", [0])  # the last row is a copy
-    bets_frame(spark, rows).write.parquet(f"{root}/bets/p1")
+    late = bet_rows(0, "P1", [0, 1, 2]) + bet_rows(0, "P1", [0])  # the last row is a copy
+    rows = late + bet_rows(7200, "P2", [1])
     out = f"{root}/ingested"
-    q = (jobs.bet_ingest_stream(spark, f"{root}/bets").writeStream.format("parquet")
-         .option("path", out).option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    # The later bet moves the watermark past the others, which arrive after a restart.
+    for name, part in (("p1", rows[-1:]), ("p2", late), ("p3", late[:1])):
+        bets_frame(spark, part).write.parquet(f"{root}/bets/{name}")
+        jobs.start_ingest(jobs.bet_ingest_stream(spark, f"{root}/bets"), out,
+                          f"{root}/checkpoint").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("event_date").collect())
     batch = sorted(tuple(r) for r in tables.typed_bets(
         tables.distinct_events(bets_frame(spark, rows), tables.BET_COLUMNS)).collect())
-    assert got == batch and len(got) == 3
+    assert got == batch and len(got) == 4
