@@ -64,8 +64,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Data
     # The outer form of posexplode keeps the optimizer from filtering on the window
     # array first, which would split the text again for each window.
     texts = docs.select("doc_id", normalised_words(F.col("text")).alias("words"))
-    scanned = [texts.filter(F.size("words") >= n)
-               .select("doc_id", F.posexplode_outer(_window_hashes("words", str(n))).alias("start", "window"))
+    scanned = [texts.select("doc_id", F.posexplode_outer(_window_hashes("words", str(n))).alias("start", "window"))
                .select("doc_id", "start", "window.hash", "window.check", F.lit(n).alias("span"))
                for n in sorted(spans)]
     totals = docs.select("doc_id", F.size(normalised_words(F.col("text"))).cast("bigint").alias("n_words"))

@@ -128,5 +128,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     """The rows of ``docs`` whose score reaches the threshold, unchanged."""
     model = train(docs, labels, sample)
     record = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id")  # carried as it is
-    scored = features(docs.select(record, "text")).filter(model.score() >= threshold)
+    # A row number keeps the optimizer from moving the filter below the features,
+    # where each of them would split the text again.
+    numbered = features(docs.select(record, "text")).withColumn("row", F.monotonically_increasing_id())
+    scored = numbered.filter((F.col("row") >= 0) & (model.score() >= threshold))
     return scored.select("doc_id.*")
