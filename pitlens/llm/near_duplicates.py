@@ -64,9 +64,8 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def _bands(shingles: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray, band: int
-           ) -> list[int]:
-    """Bucket keys of the minima's bands, then of the maxima's."""
+def _signature(shingles: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The smallest, then the largest value under each permutation."""
     low = np.full(len(multipliers), 0xFFFFFFFF, np.uint32)
     high = np.zeros(len(multipliers), np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -75,9 +74,18 @@ def _bands(shingles: np.ndarray, multipliers: np.ndarray, offsets: np.ndarray, b
         permuted += offsets
         np.minimum(low, permuted.min(axis=1), out=low)
         np.maximum(high, permuted.max(axis=1), out=high)
-    rows = np.concatenate([low, high]).reshape(-1, band)
+    return np.concatenate([low, high])
+
+
+def _bands(signature: np.ndarray, band: int) -> list[int]:
+    """Bucket keys of the signature's bands."""
     return [xxhash.xxh3_64_intdigest(row.tobytes(), seed=i) - 2 ** 63
-            for i, row in enumerate(rows)]
+            for i, row in enumerate(signature.reshape(-1, band))]
+
+
+def _sketch(signature: np.ndarray) -> bytes:
+    """One byte for each value of the signature."""
+    return (signature * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -91,10 +99,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def signatures(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands``, one row for each doc_id.
+    """``doc_id, n_shingles, set_key, bands, sketch``, one row for each doc_id.
 
     ``set_key`` is a 128-bit hash of the whole shingle set; a document
-    without shingles has its own id there and no bands.
+    without shingles has its own id there and no bands. The share of equal
+    bytes in two sketches estimates the documents' similarity.
     """
     draw = np.random.default_rng(like.seed)
     multipliers = (draw.integers(0, 2 ** 32, like.permutations, np.uint32) | 1)[:, None]
@@ -102,27 +111,31 @@ def signatures(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands = [], [], []
+            sizes, keys, bands, sketches = [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 shingles = shingle_hashes(text.as_py(), like.words)
                 sizes.append(len(shingles))
                 if len(shingles):
                     keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                    bands.append(_bands(shingles, multipliers, offsets, like.band))
+                    signature = _signature(shingles, multipliers, offsets)
+                    bands.append(_bands(signature, like.band))
+                    sketches.append(_sketch(signature))
                 else:
                     keys.append(doc_id.to_bytes(8, "big", signed=True))
                     bands.append([])
+                    sketches.append(b"")
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "n_chars", "text_hash")),
                  pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_chars", "text_hash", "n_shingles", "set_key", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_chars", "text_hash", "n_shingles", "set_key", "bands", "sketch"])
 
     signed = _numbered(docs).mapInArrow(
         sign, "doc_id bigint, n_chars int, text_hash bigint, n_shingles bigint, set_key binary,"
-              " bands array<bigint>")
-    kept = F.max(F.struct("n_chars", "text_hash", "n_shingles", "set_key", "bands")).alias("s")
-    return signed.groupBy("doc_id").agg(kept).select("doc_id", "s.n_shingles", "s.set_key", "s.bands")
+              " bands array<bigint>, sketch binary")
+    kept = F.max(F.struct("n_chars", "text_hash", "n_shingles", "set_key", "bands", "sketch")).alias("s")
+    return signed.groupBy("doc_id").agg(kept).select(
+        "doc_id", "s.n_shingles", "s.set_key", "s.bands", "s.sketch")
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
@@ -164,14 +177,19 @@ def _candidates(members: DataFrame) -> DataFrame:
     return best.select((-F.col("best.col2")).alias("src"), F.col("doc_id").alias("dst"))
 
 
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the group each document is in so far."""
+    return members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+
+
 def _open_candidates(members: DataFrame, groups: DataFrame, leads: int) -> DataFrame:
     """Pairs to try in buckets whose documents are not all in one group yet.
 
     Every document of such a bucket meets ``leads`` others, drawn anew for
     each bucket, unless they are in its group already.
     """
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "group", F.coalesce("component", "doc_id"))
+    placed = _placed(members, groups)
     draws = [F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(i)).alias("draw"), "doc_id", "group"))
              for i in range(leads)]
     mixed = (placed.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"),
@@ -184,6 +202,80 @@ def _open_candidates(members: DataFrame, groups: DataFrame, leads: int) -> DataF
                     F.greatest("doc_id", "lead.doc_id").alias("dst")).distinct())
 
 
+def _alike(ids: np.ndarray, groups: np.ndarray, blocks: np.ndarray, sketches: np.ndarray, least: float
+           ) -> np.ndarray:
+    """Pairs of ids in different groups whose sketches agree in a share of at least ``least``.
+
+    With rows of two blocks only pairs across them count.
+    """
+    names, sizes = np.unique(groups, return_counts=True)
+    found = [np.empty((0, 2), np.int64)]
+    # Every pair sought has an end outside the largest group.
+    rows = np.flatnonzero(groups != names[sizes.argmax()])
+    across = blocks[0] != blocks[-1]
+    step = max(1, 8_000_000 // sketches.size)
+    for start in range(0, len(rows), step):
+        part = rows[start:start + step]
+        same = (sketches[part, None] == sketches[None]).mean(axis=2) >= least
+        same &= groups[part, None] != groups[None]
+        if across:
+            same &= blocks[part, None] != blocks[None]
+        left, right = np.nonzero(same)
+        found.append(np.sort(np.stack([ids[part[left]], ids[right]], axis=1), axis=1))
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def _remaining_candidates(members: DataFrame, groups: DataFrame, sketches: DataFrame, like: Similarity,
+                          block_rows: int = 2048) -> DataFrame:
+    """All pairs that share a bucket, are in different groups and may be similar enough.
+
+    Sketches are compared inside tasks, and only pairs that pass leave them. A bucket
+    of many documents is cut into blocks, and each pair of blocks is a task's work
+    of its own. The limit lies over four standard errors below the wanted similarity.
+    """
+    placed = _placed(members, groups)
+    mixed = (placed.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"),
+                                          F.count(F.lit(1)).alias("n"))
+             .filter("first < last").selectExpr("bucket", f"int(ceil(n / {block_rows})) AS blocks"))
+    dealt = (placed.join(mixed, "bucket").join(sketches, "doc_id")
+             .withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))"))
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "doc_id", "group", "sketch")
+             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "block"))
+    share = like.percent / 100
+    least = share - 4.3 * (share * (1 - share) / (2 * like.permutations)) ** 0.5
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []  # the last bucket's rows may go on in the next batch
+
+        def pairs(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+            ids, groups, blocks = (table[c].to_numpy() for c in ("doc_id", "group", "block"))
+            rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            found = [_alike(ids[a:b], groups[a:b], blocks[a:b], rows[a:b], least)
+                     for a, b in zip(np.r_[0, ends[:-1]], ends)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(side) for side in np.concatenate(found).T], ["src", "dst"])
+
+        def key(batch: pa.RecordBatch, row: int) -> list[int]:
+            return [batch[c][row].as_py() for c in ("bucket", "low", "high")]
+
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            if key(waiting[0], 0) == key(batch, -1):
+                continue
+            table = pa.Table.from_batches(waiting)
+            keys = [table[c].to_numpy() for c in ("bucket", "low", "high")]
+            ends = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+            yield pairs(table.slice(0, ends[-1]), ends)
+            waiting = table.slice(ends[-1]).to_batches()
+        if waiting:
+            table = pa.Table.from_batches(waiting)
+            yield pairs(table, np.array([len(table)]))
+
+    return dealt.mapInArrow(compare, "src bigint, dst bigint").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), rounds: int = 2,
                           leads: int = 3) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each document of ``docs``.
@@ -192,8 +284,9 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), roun
     marks that document. Documents with equal shingle sets form one class and
     only its smallest member looks for partners. Each class first tries the
     bucket lead it meets most often; then, ``rounds`` times, buckets that
-    still hold several groups try further leads, so groups joined only
-    through an outlying copy are found too.
+    still hold several groups try further leads. That joins large groups with few
+    comparisons. At last every pair that shares a bucket and is still apart is
+    compared, so groups joined only through one outlying copy are found too.
 
     Rows without a doc_id are left out; rows that repeat a doc_id count as
     one document with the longest text. NULL and blank texts have no
@@ -218,6 +311,10 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), roun
             break
         links = links.union(more)
         groups = connected_components(links)
+    last = confirmed_links(_remaining_candidates(members, groups, signed.select("doc_id", "sketch"), like),
+                           docs, like).checkpoint()
+    if not last.isEmpty():
+        groups = connected_components(links.union(last))
 
     labelled = classes.join(groups, classes.class_id == groups.node, "left").select(
         "set_key", F.coalesce("component", "class_id").alias("component_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pitlens.llm import near_duplicates
 from pitlens.llm.near_duplicates import Similarity, near_duplicate_groups
 
 
@@ -56,3 +57,23 @@ def test_empty_table_and_repeated_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, None), (2, "a b c d e f"), (None, "a b c d e f")]
     found = near_duplicate_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(1, 1, True), (2, 1, False)]
+
+
+def test_pairs_left_apart_are_all_compared(spark):
+    """A full bucket yields the same pairs whole and cut into blocks, over several batches."""
+    docs = _made_up_documents()
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    sketches = near_duplicates.signatures(df).filter("n_shingles > 0").select("doc_id", "sketch")
+    members = sketches.selectExpr("explode(array(1L, 2L)) AS bucket", "doc_id")
+    groups = spark.createDataFrame([(1, 0), (0, 0)], "node long, component long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        whole, cut = ({tuple(r) for r in near_duplicates._remaining_candidates(
+            members, groups, sketches, Similarity(), rows).collect()} for rows in (2048, 5))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert whole == cut
+    sets = {d: set(near_duplicates.shingle_hashes(t, 5).tolist()) for d, t in docs.items()}
+    alike = {(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert alike - {(0, 1)} <= whole and (0, 1) not in whole
