@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlens.operators.components import connected_components
+from pitlens.operators.joins import bounded_broadcast
 from pitlens.session import checkpoint_root
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -138,12 +139,26 @@ def signatures(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
         "doc_id", "s.n_shingles", "s.set_key", "s.bands", "s.sketch")
 
 
+def _similar(left: np.ndarray, right: np.ndarray, like: Similarity) -> bool:
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * both >= like.percent * (len(left) + len(right) - both)
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents in ``src, dst`` pairs.
+
+    Only their texts are shuffled, as long as their ids are few enough to broadcast.
+    """
+    wanted = bounded_broadcast(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
+    return (_numbered(docs).join(wanted, "doc_id", "left_semi")
+            .groupBy("doc_id").agg(F.max(F.struct("n_chars", "text_hash", "text")).alias("s"))
+            .select("doc_id", "s.text"))
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """The ``src, dst`` pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    texts = (_numbered(docs).join(wanted, "doc_id", "left_semi")
-             .groupBy("doc_id").agg(F.max(F.struct("n_chars", "text_hash", "text")).alias("s"))
-             .select("doc_id", "s.text"))
+    pairs = pairs.checkpoint()
+    texts = _texts_of(pairs, docs)
     sides = (pairs.join(texts.toDF("src", "src_text"), "src")
              .join(texts.toDF("dst", "dst_text"), "dst")
              .select("src", "dst", "src_text", "dst_text"))
@@ -155,13 +170,42 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, like: Similarity) -> Data
                 if src != last or left is None:
                     last, left = src, shingle_hashes(a.as_py(), like.words)
                 right = shingle_hashes(b.as_py(), like.words)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * both >= like.percent * (len(left) + len(right) - both))
+                keep.append(_similar(left, right, like))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
     return sides.mapInArrow(confirm, "src bigint, dst bigint")
 
 
+def confirmed_block_links(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Like ``confirmed_links``, for many pairs among few documents.
+
+    ``block`` names a bounded set of documents that holds both ends of a pair. A
+    text goes to each of its blocks once, however many pairs it has there.
+    """
+    pairs = pairs.select("block", "src", "dst").checkpoint()
+    texts = (pairs.select("block", F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+             .join(_texts_of(pairs, docs), "doc_id")
+             .select("block", F.col("doc_id").alias("src"), F.lit(None).cast("bigint").alias("dst"), "text"))
+    rows = (texts.union(pairs.withColumn("text", F.lit(None).cast("string")))
+            .repartition("block").sortWithinPartitions("block", F.col("dst").asc_nulls_first()))
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sets = None, {}
+        for batch in batches:
+            links = []
+            for at, src, dst, text in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
+                if at != block:
+                    block, sets = at, {}
+                if dst is None:  # a block's texts come before its pairs
+                    sets[src] = shingle_hashes(text.as_py(), like.words)
+                elif _similar(sets[src], sets[dst], like):
+                    links.append((src, dst))
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64())
+                                              for i in (0, 1)], ["src", "dst"])
+
+    return rows.mapInArrow(confirm, "src bigint, dst bigint")
+
+
 def _candidates(members: DataFrame) -> DataFrame:
     """One ``src, dst`` pair per document: the bucket lead it meets most often.
 
@@ -202,81 +246,82 @@ def _open_candidates(members: DataFrame, groups: DataFrame, leads: int) -> DataF
                     F.greatest("doc_id", "lead.doc_id").alias("dst")).distinct())
 
 
-def _alike(ids: np.ndarray, groups: np.ndarray, blocks: np.ndarray, sketches: np.ndarray, least: float
+def _alike(ids: np.ndarray, groups: np.ndarray, parts: np.ndarray, sketches: np.ndarray, least: float
            ) -> np.ndarray:
     """Pairs of ids in different groups whose sketches agree in a share of at least ``least``.
 
-    With rows of two blocks only pairs across them count.
+    With rows of two parts only pairs across them count.
     """
     names, sizes = np.unique(groups, return_counts=True)
     found = [np.empty((0, 2), np.int64)]
     # Every pair sought has an end outside the largest group.
     rows = np.flatnonzero(groups != names[sizes.argmax()])
-    across = blocks[0] != blocks[-1]
+    across = parts[0] != parts[-1]
     step = max(1, 8_000_000 // sketches.size)
     for start in range(0, len(rows), step):
-        part = rows[start:start + step]
-        same = (sketches[part, None] == sketches[None]).mean(axis=2) >= least
-        same &= groups[part, None] != groups[None]
+        some = rows[start:start + step]
+        same = (sketches[some, None] == sketches[None]).mean(axis=2) >= least
+        same &= groups[some, None] != groups[None]
         if across:
-            same &= blocks[part, None] != blocks[None]
+            same &= parts[some, None] != parts[None]
         left, right = np.nonzero(same)
-        found.append(np.sort(np.stack([ids[part[left]], ids[right]], axis=1), axis=1))
+        found.append(np.sort(np.stack([ids[some[left]], ids[right]], axis=1), axis=1))
     return np.unique(np.concatenate(found), axis=0)
 
 
 def _remaining_candidates(members: DataFrame, groups: DataFrame, sketches: DataFrame, like: Similarity,
-                          block_rows: int = 2048) -> DataFrame:
+                          part_rows: int = 2048) -> DataFrame:
     """All pairs that share a bucket, are in different groups and may be similar enough.
 
     Sketches are compared inside tasks, and only pairs that pass leave them. A bucket
-    of many documents is cut into blocks, and each pair of blocks is a task's work
-    of its own. The limit lies over four standard errors below the wanted similarity.
+    of many documents is cut into parts of about ``part_rows``, and each two parts
+    are a ``block``, compared on its own. The limit lies over four standard errors
+    below the wanted similarity. Of a pair's blocks the one in the fullest bucket is given.
     """
     placed = _placed(members, groups)
     mixed = (placed.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"),
                                           F.count(F.lit(1)).alias("n"))
-             .filter("first < last").selectExpr("bucket", f"int(ceil(n / {block_rows})) AS blocks"))
+             .filter("first < last").selectExpr("bucket", "n", f"int(ceil(n / {part_rows})) AS parts"))
     dealt = (placed.join(mixed, "bucket").join(sketches, "doc_id")
-             .withColumn("block", F.expr("int(pmod(xxhash64(doc_id), blocks))"))
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "doc_id", "group", "sketch")
-             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "block"))
+             .withColumn("part", F.expr("int(pmod(xxhash64(doc_id), parts))"))
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+             .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                     "n", "part", "doc_id", "group", "sketch")
+             .repartition("block").sortWithinPartitions("block", "part"))
     share = like.percent / 100
     least = share - 4.3 * (share * (1 - share) / (2 * like.permutations)) ** 0.5
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # the last bucket's rows may go on in the next batch
-
-        def pairs(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
-            ids, groups, blocks = (table[c].to_numpy() for c in ("doc_id", "group", "block"))
-            rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-            found = [_alike(ids[a:b], groups[a:b], blocks[a:b], rows[a:b], least)
-                     for a, b in zip(np.r_[0, ends[:-1]], ends)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(side) for side in np.concatenate(found).T], ["src", "dst"])
-
-        def key(batch: pa.RecordBatch, row: int) -> list[int]:
-            return [batch[c][row].as_py() for c in ("bucket", "low", "high")]
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        """The pairs of whole blocks."""
+        block, n, part, ids, group = (table[c].to_numpy() for c in ("block", "n", "part", "doc_id", "group"))
+        rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        starts = np.r_[0, np.flatnonzero(block[1:] != block[:-1]) + 1]
+        found = [_alike(ids[a:b], group[a:b], part[a:b], rows[a:b], least)
+                 for a, b in zip(starts, np.r_[starts[1:], len(ids)])]
+        origin = np.repeat(starts, [len(f) for f in found])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (n[origin], block[origin], *np.concatenate(found).T)],
+            ["n", "block", "src", "dst"])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []  # the last block may go on in the next batch
         for batch in filter(len, batches):
             waiting.append(batch)
-            if key(waiting[0], 0) == key(batch, -1):
-                continue
-            table = pa.Table.from_batches(waiting)
-            keys = [table[c].to_numpy() for c in ("bucket", "low", "high")]
-            ends = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
-            yield pairs(table.slice(0, ends[-1]), ends)
-            waiting = table.slice(ends[-1]).to_batches()
+            last = batch["block"][-1].as_py()
+            if waiting[0]["block"][0].as_py() != last:
+                table = pa.Table.from_batches(waiting)
+                end = int(np.argmax(table["block"].to_numpy() == last))
+                yield pairs(table.slice(0, end))
+                waiting = table.slice(end).to_batches()
         if waiting:
-            table = pa.Table.from_batches(waiting)
-            yield pairs(table, np.array([len(table)]))
+            yield pairs(pa.Table.from_batches(waiting))
 
-    return dealt.mapInArrow(compare, "src bigint, dst bigint").distinct()
+    found = dealt.mapInArrow(compare, "n bigint, block bigint, src bigint, dst bigint")
+    return found.groupBy("src", "dst").agg(F.max(F.struct("n", "block")).alias("at")).select(
+        "at.block", "src", "dst")
 
 
-def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), rounds: int = 2,
+def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), rounds: int = 1,
                           leads: int = 3) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each document of ``docs``.
 
@@ -311,8 +356,8 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), roun
             break
         links = links.union(more)
         groups = connected_components(links)
-    last = confirmed_links(_remaining_candidates(members, groups, signed.select("doc_id", "sketch"), like),
-                           docs, like).checkpoint()
+    last = confirmed_block_links(_remaining_candidates(members, groups, signed.select("doc_id", "sketch"), like),
+                                 docs, like).checkpoint()
     if not last.isEmpty():
         groups = connected_components(links.union(last))
 

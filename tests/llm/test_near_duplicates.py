@@ -68,12 +68,14 @@ def test_pairs_left_apart_are_all_compared(spark):
     groups = spark.createDataFrame([(1, 0), (0, 0)], "node long, component long")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        whole, cut = ({tuple(r) for r in near_duplicates._remaining_candidates(
+        whole, cut = ({(r.src, r.dst) for r in near_duplicates._remaining_candidates(
             members, groups, sketches, Similarity(), rows).collect()} for rows in (2048, 5))
+        pairs = near_duplicates._remaining_candidates(members, groups, sketches, Similarity(), 5)
+        links = {tuple(r) for r in near_duplicates.confirmed_block_links(pairs, df, Similarity()).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert whole == cut
     sets = {d: set(near_duplicates.shingle_hashes(t, 5).tolist()) for d, t in docs.items()}
     alike = {(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
              and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    assert alike - {(0, 1)} <= whole and (0, 1) not in whole
+    assert links == alike - {(0, 1)} and (0, 1) not in whole
