@@ -144,13 +144,12 @@ def _similar(left: np.ndarray, right: np.ndarray, like: Similarity) -> bool:
     return 100 * both >= like.percent * (len(left) + len(right) - both)
 
 
-def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` of the documents in ``src, dst`` pairs.
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents whose ``doc_id`` is in ``ids``.
 
-    Only their texts are shuffled, as long as their ids are few enough to broadcast.
+    Only their texts are shuffled, as long as the ids are few enough to broadcast.
     """
-    wanted = bounded_broadcast(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
-    return (_numbered(docs).join(wanted, "doc_id", "left_semi")
+    return (_numbered(docs).join(bounded_broadcast(ids.distinct()), "doc_id", "left_semi")
             .groupBy("doc_id").agg(F.max(F.struct("n_chars", "text_hash", "text")).alias("s"))
             .select("doc_id", "s.text"))
 
@@ -158,7 +157,7 @@ def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def confirmed_links(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """The ``src, dst`` pairs whose full shingle sets are similar enough."""
     pairs = pairs.checkpoint()
-    texts = _texts_of(pairs, docs)
+    texts = _texts_of(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")), docs)
     sides = (pairs.join(texts.toDF("src", "src_text"), "src")
              .join(texts.toDF("dst", "dst_text"), "dst")
              .select("src", "dst", "src_text", "dst_text"))
@@ -176,36 +175,6 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, like: Similarity) -> Data
     return sides.mapInArrow(confirm, "src bigint, dst bigint")
 
 
-def confirmed_block_links(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """Like ``confirmed_links``, for many pairs among few documents.
-
-    ``block`` names a bounded set of documents that holds both ends of a pair. A
-    text goes to each of its blocks once, however many pairs it has there.
-    """
-    pairs = pairs.select("block", "src", "dst").checkpoint()
-    texts = (pairs.select("block", F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-             .join(_texts_of(pairs, docs), "doc_id")
-             .select("block", F.col("doc_id").alias("src"), F.lit(None).cast("bigint").alias("dst"), "text"))
-    rows = (texts.union(pairs.withColumn("text", F.lit(None).cast("string")))
-            .repartition("block").sortWithinPartitions("block", F.col("dst").asc_nulls_first()))
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, sets = None, {}
-        for batch in batches:
-            links = []
-            for at, src, dst, text in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
-                if at != block:
-                    block, sets = at, {}
-                if dst is None:  # a block's texts come before its pairs
-                    sets[src] = shingle_hashes(text.as_py(), like.words)
-                elif _similar(sets[src], sets[dst], like):
-                    links.append((src, dst))
-            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64())
-                                              for i in (0, 1)], ["src", "dst"])
-
-    return rows.mapInArrow(confirm, "src bigint, dst bigint")
-
-
 def _candidates(members: DataFrame) -> DataFrame:
     """One ``src, dst`` pair per document: the bucket lead it meets most often.
 
@@ -246,79 +215,93 @@ def _open_candidates(members: DataFrame, groups: DataFrame, leads: int) -> DataF
                     F.greatest("doc_id", "lead.doc_id").alias("dst")).distinct())
 
 
-def _alike(ids: np.ndarray, groups: np.ndarray, parts: np.ndarray, sketches: np.ndarray, least: float
-           ) -> np.ndarray:
-    """Pairs of ids in different groups whose sketches agree in a share of at least ``least``.
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``block`` in tables that end where a block ends."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        last = batch["block"][-1].as_py()
+        if waiting[0]["block"][0].as_py() != last:
+            table = pa.Table.from_batches(waiting)
+            end = int(np.argmax(table["block"].to_numpy() == last))
+            yield table.slice(0, end)
+            waiting = table.slice(end).to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
-    With rows of two parts only pairs across them count.
+
+def _open_pairs(table: pa.Table, least: float) -> np.ndarray:
+    """Row numbers of the pairs to compare, of whole blocks.
+
+    A pair is in one block but in different groups, its sketches agree in a share of
+    at least ``least``, and the block belongs to the first bucket the two share.
     """
-    names, sizes = np.unique(groups, return_counts=True)
+    block, bucket, part, group = (table[c].to_numpy() for c in ("block", "bucket", "part", "group"))
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
     found = [np.empty((0, 2), np.int64)]
-    # Every pair sought has an end outside the largest group.
-    rows = np.flatnonzero(groups != names[sizes.argmax()])
-    across = parts[0] != parts[-1]
-    step = max(1, 8_000_000 // sketches.size)
-    for start in range(0, len(rows), step):
-        some = rows[start:start + step]
-        same = (sketches[some, None] == sketches[None]).mean(axis=2) >= least
-        same &= groups[some, None] != groups[None]
-        if across:
-            same &= parts[some, None] != parts[None]
-        left, right = np.nonzero(same)
-        found.append(np.sort(np.stack([ids[some[left]], ids[right]], axis=1), axis=1))
-    return np.unique(np.concatenate(found), axis=0)
-
-
-def _remaining_candidates(members: DataFrame, groups: DataFrame, sketches: DataFrame, like: Similarity,
-                          part_rows: int = 2048) -> DataFrame:
-    """All pairs that share a bucket, are in different groups and may be similar enough.
-
-    Sketches are compared inside tasks, and only pairs that pass leave them. A bucket
-    of many documents is cut into parts of about ``part_rows``, and each two parts
-    are a ``block``, compared on its own. The limit lies over four standard errors
-    below the wanted similarity. Of a pair's blocks the one in the fullest bucket is given.
+    starts = np.r_[0, np.flatnonzero(block[1:] != block[:-1]) + 1]
+    for start, end in zip(starts, np.r_[starts[1:], len(table)]):
+        names, sizes = np.unique(group[start:end], return_counts=True)
+        # Every pair sought has an end outside the largest group.
+        rows = start + np.flatnonzero(group[start:end] != names[sizes.argmax()])
+        step = max(1, 8_000_000 // sketches[start:end].size)
+        for i in range(0, len(rows), step):
+            some = rows[i:i + step]
+            alike = (sketches[some, None] == sketches[None, start:end]).mean(axis=2) >= least
+            alike &= group[some, None] != group[None, start:end]
+            if part[start] != part[end - 1]:  # of two parts, only pairs across them
+                alike &= part[some, None] != part[None, start:end]
+            left, right = np.nonzero(alike)
+            found.append(np.sort(np.stack([some[left], start + right], axis=1), axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    first = (bands[pairs[:, 0]] == bands[pairs[:, 1]]).argmax(axis=1)
+    return pairs[bands[pairs[:, 0], first] == bucket[pairs[:, 0]]]
+
+
+def _remaining_links(members: DataFrame, groups: DataFrame, signed: DataFrame, docs: DataFrame,
+                     like: Similarity, part_rows: int = 1024) -> DataFrame:
+    """All ``src, dst`` links between documents that share a bucket but no group yet.
+
+    A bucket of many documents is cut into parts of about ``part_rows``, and each
+    two parts are a block, compared inside a task: first by sketches, to find the
+    documents whose texts are needed, then by full shingle sets. Only links leave the
+    task. The limit for sketches lies over four standard errors below the wanted similarity.
     """
     placed = _placed(members, groups)
     mixed = (placed.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"),
                                           F.count(F.lit(1)).alias("n"))
-             .filter("first < last").selectExpr("bucket", "n", f"int(ceil(n / {part_rows})) AS parts"))
-    dealt = (placed.join(mixed, "bucket").join(sketches, "doc_id")
+             .filter("first < last").selectExpr("bucket", f"int(ceil(n / {part_rows})) AS parts"))
+    dealt = (placed.join(mixed, "bucket").join(signed.select("doc_id", "sketch", "bands"), "doc_id")
              .withColumn("part", F.expr("int(pmod(xxhash64(doc_id), parts))"))
              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
              .select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
-                     "n", "part", "doc_id", "group", "sketch")
-             .repartition("block").sortWithinPartitions("block", "part"))
+                     "bucket", "part", "doc_id", "group", "sketch", "bands"))
     share = like.percent / 100
     least = share - 4.3 * (share * (1 - share) / (2 * like.permutations)) ** 0.5
 
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        """The pairs of whole blocks."""
-        block, n, part, ids, group = (table[c].to_numpy() for c in ("block", "n", "part", "doc_id", "group"))
-        rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        starts = np.r_[0, np.flatnonzero(block[1:] != block[:-1]) + 1]
-        found = [_alike(ids[a:b], group[a:b], part[a:b], rows[a:b], least)
-                 for a, b in zip(starts, np.r_[starts[1:], len(ids)])]
-        origin = np.repeat(starts, [len(f) for f in found])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (n[origin], block[origin], *np.concatenate(found).T)],
-            ["n", "block", "src", "dst"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # the last block may go on in the next batch
-        for batch in filter(len, batches):
-            waiting.append(batch)
-            last = batch["block"][-1].as_py()
-            if waiting[0]["block"][0].as_py() != last:
-                table = pa.Table.from_batches(waiting)
-                end = int(np.argmax(table["block"].to_numpy() == last))
-                yield pairs(table.slice(0, end))
-                waiting = table.slice(end).to_batches()
-        if waiting:
-            yield pairs(pa.Table.from_batches(waiting))
-
-    found = dealt.mapInArrow(compare, "n bigint, block bigint, src bigint, dst bigint")
-    return found.groupBy("src", "dst").agg(F.max(F.struct("n", "block")).alias("at")).select(
-        "at.block", "src", "dst")
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            yield from table.take(np.unique(_open_pairs(table, least))).to_batches()
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches):
+            ids, links, sets = table["doc_id"].to_pylist(), [], {}
+            for pair in _open_pairs(table, least).tolist():
+                for row in pair:
+                    if row not in sets:
+                        sets[row] = shingle_hashes(table["text"][row].as_py(), like.words)
+                if _similar(sets[pair[0]], sets[pair[1]], like):
+                    links.append(sorted(ids[row] for row in pair))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["src", "dst"])
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartition("block").sortWithinPartitions("block", "part")
+
+    needed = by_block(dealt).mapInArrow(with_partner, dealt.schema).checkpoint()
+    texts = _texts_of(needed.select("doc_id"), docs)
+    return by_block(needed.join(texts, "doc_id")).mapInArrow(confirm, "src bigint, dst bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), rounds: int = 1,
@@ -356,8 +339,7 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity(), roun
             break
         links = links.union(more)
         groups = connected_components(links)
-    last = confirmed_block_links(_remaining_candidates(members, groups, signed.select("doc_id", "sketch"), like),
-                                 docs, like).checkpoint()
+    last = _remaining_links(members, groups, signed, docs, like).checkpoint()
     if not last.isEmpty():
         groups = connected_components(links.union(last))
 

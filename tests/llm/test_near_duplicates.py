@@ -60,22 +60,20 @@ def test_empty_table_and_repeated_ids(spark):
 
 
 def test_pairs_left_apart_are_all_compared(spark):
-    """A full bucket yields the same pairs whole and cut into blocks, over several batches."""
+    """Buckets yield all links, whole and cut into blocks, over several batches."""
     docs = _made_up_documents()
     df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
-    sketches = near_duplicates.signatures(df).filter("n_shingles > 0").select("doc_id", "sketch")
-    members = sketches.selectExpr("explode(array(1L, 2L)) AS bucket", "doc_id")
+    signed = near_duplicates.signatures(df).filter("n_shingles > 0").checkpoint()
+    members = signed.selectExpr("explode(bands) AS bucket", "doc_id")
     groups = spark.createDataFrame([(1, 0), (0, 0)], "node long, component long")
+    sets = {d: set(near_duplicates.shingle_hashes(t, 5).tolist()) for d, t in docs.items()}
+    alike = {(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        whole, cut = ({(r.src, r.dst) for r in near_duplicates._remaining_candidates(
-            members, groups, sketches, Similarity(), rows).collect()} for rows in (2048, 5))
-        pairs = near_duplicates._remaining_candidates(members, groups, sketches, Similarity(), 5)
-        links = {tuple(r) for r in near_duplicates.confirmed_block_links(pairs, df, Similarity()).collect()}
+        for part_rows in (1024, 3):
+            links = near_duplicates._remaining_links(
+                members, groups, signed, df, Similarity(), part_rows).collect()
+            assert sorted((r.src, r.dst) for r in links) == sorted(alike - {(0, 1)})
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert whole == cut
-    sets = {d: set(near_duplicates.shingle_hashes(t, 5).tolist()) for d, t in docs.items()}
-    alike = {(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    assert links == alike - {(0, 1)} and (0, 1) not in whole
