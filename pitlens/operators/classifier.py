@@ -28,11 +28,14 @@ FEATURES = ["count_corr", "log_spread", "log_ramp", "bet_cv", "log_mean_bet",
 
 
 def betting_features(bets: DataFrame, seats: DataFrame, min_bets: int = 20) -> DataFrame:
-    """One row per player with at least ``min_bets`` usable bets."""
-    usable = bets.filter(~F.isnan("bet_amount") & ~F.isnan("true_count")
-                         & (F.col("bet_amount") > 0))
-    bet, tc = F.col("bet_amount"), F.col("true_count")
-    per_player = usable.groupBy("player_id").agg(
+    """One row per player with at least ``min_bets`` bets.
+
+    Bets without a positive stake or a count add to the number of bets only; a
+    feature that no bet defines is 0.
+    """
+    usable = ~F.isnan("bet_amount") & ~F.isnan("true_count") & (F.col("bet_amount") > 0)
+    bet, tc = F.when(usable, F.col("bet_amount")), F.when(usable, F.col("true_count"))
+    per_player = bets.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("bets"),
         F.covar_pop(bet, tc).alias("cov"), F.var_pop(bet).alias("vb"),
         F.var_pop(tc).alias("vc"), F.avg(bet).alias("mean_bet"),
@@ -44,7 +47,7 @@ def betting_features(bets: DataFrame, seats: DataFrame, min_bets: int = 20) -> D
     seat_share = seats.filter(~F.isnan("true_count")).groupBy("player_id").agg(
         F.avg((F.col("true_count") >= 1).cast("double")).alias("high_count_seat_share"))
     joined = per_player.join(seat_share, "player_id", "left")
-    return joined.select(
+    features = joined.select(
         "player_id",
         F.coalesce(pearson(F.col("cov"), F.col("vb"), F.col("vc")), F.lit(0.0))
         .alias("count_corr"),
@@ -54,6 +57,7 @@ def betting_features(bets: DataFrame, seats: DataFrame, min_bets: int = 20) -> D
         F.log(F.col("mean_bet")).alias("log_mean_bet"),
         F.coalesce(F.col("high_count_seat_share"), F.lit(0.0)).alias("high_count_seat_share"),
     )
+    return features.fillna(0.0, FEATURES)
 
 
 def held_out_flag(player_id: F.Column) -> F.Column:

@@ -134,3 +134,21 @@ def detection_recall(anomalies: DataFrame, players: DataFrame) -> DataFrame:
         F.count_if(F.col("bs") == 1).alias("flagged_bet_spread"),
         F.count_if(F.col("wg") == 1).alias("flagged_wonging"),
     )
+
+
+def alert_incidents(alerts: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
+    """Alerts of one player at one table merged into incidents.
+
+    An alert detected at most ``gap`` after the one before it belongs to the same incident.
+    """
+    order = Window.partitionBy("player_id", "table_id").orderBy("anomaly_detected_at")
+    at = F.col("anomaly_detected_at")
+    starts = F.coalesce(at > F.lag(at).over(order) + F.expr(f"INTERVAL {gap}"), F.lit(True))
+    return (alerts.withColumn("starts", starts.cast("int"))
+            .withColumn("incident", F.sum("starts").over(order))
+            .groupBy("player_id", "table_id", "incident").agg(
+                F.min(at).alias("started_at"), F.max(at).alias("ended_at"),
+                F.count(F.lit(1)).alias("alerts"),
+                F.array_sort(F.collect_set("anomaly_type")).alias("anomaly_types"),
+                F.max("anomaly_confidence").alias("peak_confidence"))
+            .drop("incident"))

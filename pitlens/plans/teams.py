@@ -61,6 +61,13 @@ def team_recall(spark: SparkSession, base: str, as_of=None) -> DataFrame:
                              team_clusters(spark, base, as_of))
 
 
+def spotter_call_ins(spark: SparkSession, base: str) -> DataFrame:
+    """Who was playing each time a player sat down at a favourable count."""
+    return teams.spotter_call_ins(
+        tables.seats(spark, base, ["table_id", "round_id", "player_id", "true_count"]),
+        tables.read_table(spark, base, "bet_events"), tables.read_table(spark, base, "players"))
+
+
 def pair_correlation_upsert(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Co-presence pairs keyed by pair and window end, as the pair sink stores them."""
     end = as_of_column(as_of)

@@ -356,3 +356,29 @@ def test_strategy_soft_eighteen_three_cards_hits(spark):
         "dealer_upcard_value bigint, true_count double")
     row = play.strategy_audit(dealt, actions).first()
     assert row.chart_action == "HIT" and row.follows_chart
+
+
+def test_alert_incidents_split_after_the_gap(spark):
+    rows = [("p", "t", "A", 0, 0.5), ("p", "t", "B", 0, 0.7), ("p", "t", "A", 30, 0.6),
+            ("p", "t", "A", 61, 0.9), ("p", "u", "A", 10, 0.4)]
+    alerts = spark.createDataFrame(rows, "player_id string, table_id string, anomaly_type string,"
+                                         " minute int, anomaly_confidence double").withColumn(
+        "anomaly_detected_at", F.timestamp_seconds(F.col("minute") * 60))
+    found = reports.alert_incidents(alerts).withColumn(
+        "minute", (F.unix_timestamp("started_at") / 60).cast("int")).collect()
+    assert sorted((r.table_id, r.minute, r.alerts, r.anomaly_types, r.peak_confidence) for r in found) == [
+        ("t", 0, 3, ["A", "B"], 0.7), ("t", 61, 1, ["A"], 0.9), ("u", 10, 1, ["A"], 0.4)]
+
+
+def test_spotter_call_ins_count_entries_once(spark):
+    seats = spark.createDataFrame(
+        [("1", "t", "r1", "big", 1.0), ("2", "t", "r2", "big", 2.0), ("3", "t", "r2", "big", 0.9),
+         ("4", "u", "r1", "big", float("nan"))],
+        "event_id string, table_id string, round_id string, player_id string, true_count double")
+    bets = spark.createDataFrame(
+        [("t", "r1", "spot"), ("t", "r1", "spot"), ("t", "r1", "big"), ("u", "r1", "spot"), ("t", "r1", "other")],
+        "table_id string, round_id string, player_id string")
+    players = spark.createDataFrame([("big", "x"), ("spot", "x")], "player_id string, team_id string")
+    found = teams.spotter_call_ins(seats, bets, players).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("other", "big", 1, 2, 0.5, 1, False), ("spot", "big", 1, 2, 0.5, 1, True)]
