@@ -16,15 +16,38 @@ from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
-#: The kinds of value found, in the order they are tried at each place.
-PATTERNS = {
+#: Values that keep to themselves: a number before them does not run on into them.
+_APART = {
     "email": r"[^\s@\"'<>()\[\],;:|=]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "network": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
     "iso_date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
     "day_date": r"(?<![\d.])\d\d\.\d\d\.\d{4}(?!\d|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
+}
+_OTHER = "|".join(_APART.values())
+
+
+def _digits(least: int, most: int) -> str:
+    """So many digits with separators, written out because a look-behind needs a greatest length."""
+    digit = r"[ .()-]{0,2}\d"
+    return digit * least + f"(?:{digit}" * (most - least) + ")?" * (most - least)
+
+
+#: A phone number that takes no further group: of full length where a country's
+#: numbers have one length, else of 12 digits with four at the end, or of 13.
+_FULL_PHONE = (rf"\+(?:(?:[17]|44|9[01]){_digits(10, 13)}|(?:3[34]|4[18]){_digits(9, 13)}"
+               rf"|{_digits(8, 11)}[ .-]\d{{4}}|{_digits(13, 15)})")
+_CARD_START = r"(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+#: After nine digits, a space and another value or a decimal, time or fraction end it too.
+_PHONE_ENDS = rf"(?<=\+{_digits(9, 15)}) (?:{_OTHER}|{_CARD_START}|\d+[.,:/]\d)"
+
+#: The kinds of value found, in the order they are tried at each place.
+PATTERNS = {
+    "email": _APART["email"],
+    "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?"
+              rf"(?:(?<!{_FULL_PHONE})(?!{_PHONE_ENDS})[ .-]?\d{{2,4}}){{2,3}}(?!\d)"),
+    **_APART,
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 ANY_VALUE = "|".join(PATTERNS.values())

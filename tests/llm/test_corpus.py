@@ -161,6 +161,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.with_pseudonyms(docs, "other").filter("doc_id = 2").first().text != new[2]
 
 
+def test_phone_numbers_end_before_other_numbers(spark):
+    # Phone numbers, addresses and card numbers made up for the test.
+    phones = ["+1 (826) 555-4081", "+18265554081", "+44 20 7946 0958", "+34 612 345 678", "+49 30 1234567",
+              "+33 612 34 56 78", "+7 912 345-67-89", "+49 151 234 567 89"]
+    others = ["190.137.223.204", "1999-02-28", "4111 1111 1111 1111", "an.na7@mail.example.com", "12.5"]
+    texts = dict(enumerate([*phones, *others, *(f"{p} {o}" for p in phones for o in others), f"{phones[0]} 190 times"]))
+    new = [r.text for r in pseudonyms.with_pseudonyms(_frame(spark, texts), "key").orderBy("doc_id").collect()]
+    n = len(phones)
+    alone, rest = new[:n], new[n:n + len(others)]
+    assert all(a != p for a, p in zip(alone, phones)) and all(r != o for r, o in zip(rest[:-1], others))
+    assert new[n + len(others):] == [*(f"{p} {o}" for p in alone for o in rest), f"{alone[0]} 190 times"]
+
+
 def test_number_permutation_is_one_to_one(spark):
     moved = spark.range(400).select(pseudonyms._permuted_number(F.col("id"), 20, "key").alias("n")).collect()
     assert sorted(r.n for r in moved) == list(range(400))
