@@ -27,6 +27,9 @@ _APART = {
 }
 _OTHER = "|".join(_APART.values())
 
+#: Neighbouring numbers long enough to hold a card number.
+_CARD_RUN = rf"(?<!\d)\d(?:(?: (?!{_OTHER})|-)?\d){{12,}}+(?!\d)"
+
 
 def _digits(least: int, most: int) -> str:
     """So many digits with separators, written out because a look-behind needs a greatest length."""
@@ -48,7 +51,7 @@ PATTERNS = {
     "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?"
               rf"(?:(?<!{_FULL_PHONE})(?!{_PHONE_ENDS})[ .-]?\d{{2,4}}){{2,3}}(?!\d)"),
     **_APART,
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    "card": _CARD_RUN,
 }
 ANY_VALUE = "|".join(PATTERNS.values())
 
@@ -119,12 +122,63 @@ def _check_digit(payload: Column) -> Column:
     return (10 - total % 10) % 10
 
 
+#: How card numbers are written, and the first digits and lengths that issuers use.
+_CARD_FORM = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})$"
+_CARD_ISSUED = (r"^(?:4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[0-35689]\d{12,16}"
+                r"|(?:5[06-9]|6)\d{12,18})$")
+
+
 def _card(value: Column, key: str) -> Column:
-    """Valid numbers become valid numbers; one with a wrong check digit is no card and stays."""
-    payload, last = F.substr(value, F.lit(1), F.length(value) - 1), F.ascii(F.right(value, F.lit(1))) - 48
-    fresh = F.transform(F.array(_permuted_text(payload, key)),
-                        lambda new: F.concat(new, _check_digit(new).cast("string")))
-    return F.when(_check_digit(payload) == last, fresh[0]).otherwise(value)
+    """A valid card number becomes another valid one."""
+    payload = F.substr(value, F.lit(1), F.length(value) - 1)
+    return F.transform(F.array(_permuted_text(payload, key)),
+                       lambda new: F.concat(new, _check_digit(new).cast("string")))[0]
+
+
+def _cards(run: Column, key: str) -> Column:
+    """Neighbouring numbers with the valid card numbers among them replaced.
+
+    A card number is made of whole groups of digits, so an expiry date or a
+    security code beside it stays apart. Where valid ones overlap, the one
+    written and issued like a card counts. One with a wrong check digit is no
+    card and stays.
+    """
+    def candidate(groups: Column, first: Column, last: Column) -> Column:
+        text = F.rtrim(F.array_join(F.slice(groups, first, last - first + 1), ""), F.lit(" -"))
+
+        def ranked(text: Column) -> Column:
+            digits = F.translate(text, " -", "")
+            form, issued = F.regexp_like(text, F.lit(_CARD_FORM)), F.regexp_like(digits, F.lit(_CARD_ISSUED))
+            rank = F.when(~F.length(digits).between(13, 19), None).when(form & issued, 0).when(
+                form | issued, 1).when(text == run, 2)
+            return F.struct(rank.alias("rank"), first.alias("first"), last.alias("last"), text.alias("text"))
+
+        return F.transform(F.array(text), ranked)[0]
+
+    def valid(card: Column) -> Column:
+        text = card["text"]
+        return card["rank"].isNotNull() & (
+            _check_digit(F.substr(text, F.lit(1), F.length(text) - 1)) == F.ascii(F.right(text, F.lit(1))) - 48)
+
+    def chosen(groups: Column) -> Column:
+        found = F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), lambda i: F.filter(F.transform(
+            F.sequence(i, F.least(i + 18, F.size(groups))), lambda j: candidate(groups, i, j)), valid)))
+        return F.transform(F.array(F.array_sort(found)), lambda cards: F.aggregate(
+            cards, F.slice(cards, 1, 0), lambda kept, card: F.when(
+                F.exists(kept, lambda k: (k["first"] <= card["last"]) & (card["first"] <= k["last"])), kept)
+            .otherwise(F.concat(kept, F.array(card)))))[0]
+
+    def replaced(groups: Column, cards: Column) -> Column:
+        def piece(group: Column, i: Column) -> Column:
+            card = F.get(F.filter(cards, lambda c: (i + 1).between(c["first"], c["last"])), F.lit(0))
+            return F.transform(F.array(card), lambda c: F.when(c.isNull(), group).when(
+                c["last"] == i + 1, F.concat(_card(c["text"], key), F.regexp_extract(group, "[ -]?$", 0)))
+                .otherwise(""))[0]
+
+        return F.array_join(F.transform(groups, piece), "")
+
+    return F.transform(F.array(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), 0)), lambda groups: F.transform(
+        F.array(chosen(groups)), lambda cards: replaced(groups, cards))[0])[0]
 
 
 def _network(value: Column, key: str) -> Column:
@@ -161,7 +215,7 @@ def pseudonym(value: Column, key: str) -> Column:
     chosen = F
     for kind, way in ways.items():
         chosen = chosen.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS[kind]})$")), way)
-    return chosen.otherwise(_card(value, key))
+    return chosen.otherwise(_cards(value, key))
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:

@@ -174,6 +174,18 @@ def test_phone_numbers_end_before_other_numbers(spark):
     assert new[n + len(others):] == [*(f"{p} {o}" for p in alone for o in rest), f"{alone[0]} 190 times"]
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    # Card numbers, security codes and addresses made up for the test.
+    card, dashed, solid = "4111 1111 1111 1111", "4111-1111-1111-1111", "7536784127813050"
+    alone = [card, dashed, solid, "190.137.223.204", "1999-02-28"]
+    beside = ["{0} 12/27", "{1} 123", "7 {0}", "12 34 56 {0}", "{0} 123 {2} 7", "{2} {2}", "{0} {3}", "{0} {4}",
+              "4111 1111 1111 1112 12/27", " ".join(["1"] * 9000)]
+    texts = dict(enumerate([*alone, *(b.format(*alone) for b in beside)]))
+    new = [r.text for r in pseudonyms.with_pseudonyms(_frame(spark, texts), "key").orderBy("doc_id").collect()]
+    assert not set(new) & set(alone)
+    assert new[len(alone):-1] == [b.format(*new) for b in beside[:-1]]
+
+
 def test_number_permutation_is_one_to_one(spark):
     moved = spark.range(400).select(pseudonyms._permuted_number(F.col("id"), 20, "key").alias("n")).collect()
     assert sorted(r.n for r in moved) == list(range(400))
