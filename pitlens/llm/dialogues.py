@@ -23,8 +23,9 @@ def speaker_perspectives(turns: DataFrame, speaker: str = "role", part_turns: in
     in characters from 0; a loss mask is 1 there and 0 elsewhere.
 
     A part covers ``part_turns`` turn numbers, so a conversation of any length is
-    rendered whole, part by part, and none is gathered in one task. A speaker has a row in the
-    parts where they speak. Equal turns that repeat count once. A NULL text is
+    rendered whole, part by part, and none is gathered in one task. Every speaker of the
+    conversation has a row for every part; ``learnt`` is empty where they are silent. Each turn
+    is in one part only, the system's too, so a speaker's parts in order are the conversation. Equal turns that repeat count once. A NULL text is
     an empty turn, a NULL speaker an unnamed user, a NULL turn number comes
     first; rows without a conv_id are left out. ``<|`` inside a text gets a
     space, so that it cannot pass for a mark.
@@ -34,9 +35,10 @@ def speaker_perspectives(turns: DataFrame, speaker: str = "role", part_turns: in
         F.col(speaker).alias("speaker"),
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).distinct()
     parts = said.groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"),
-        F.collect_set(F.when(F.col("speaker") != SCENE, F.col("speaker"))).alias("speakers"))
-    return parts.select("conv_id", "part", "turns", F.explode("speakers").alias("perspective")).withColumn(
+        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    speakers = turns.select("conv_id", F.col(speaker).alias("perspective")).filter(
+        F.col("perspective") != SCENE).distinct()
+    return parts.join(speakers, "conv_id").withColumn(
         "said", F.expr(f"""transform(turns, t -> named_struct(
             'head', CASE WHEN t.speaker = perspective THEN '<|assistant|>'
                          WHEN t.speaker = '{SCENE}' THEN '<|{SCENE}|>'

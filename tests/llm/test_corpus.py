@@ -230,11 +230,15 @@ def test_main_text_of_pages(spark, page_model):
 def test_perspectives_mask_the_speaker(spark):
     # A made-up chat of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Hello"), (1, 3, None, None),
-             (1, 200, "ann", "Late"), (1, 2, "bob", "Hello"), (None, 1, "x", "y")]
+             (1, 200, "ann", "Late"), (1, 2, "bob", "Hello"), (None, 1, "x", "y"),
+             (1, 300, "system", "Be brief."), (1, 301, None, "Bye")]
     rows = dialogues.speaker_perspectives(spark.createDataFrame(
         turns, "conv_id long, turn long, role string, text string")).collect()
     got = {(r.perspective, r.part): r for r in rows}
-    assert set(got) == {("ann", 0), ("bob", 0), ("ann", 1)}
+    assert set(got) == {(who, part) for who in ("ann", "bob") for part in (0, 1, 2)}
+    assert (got["bob", 1].text, got["bob", 1].learnt) == ("<|user:ann|>Late<|end|>", [])
+    assert {(got[who, 2].text, len(got[who, 2].learnt)) for who in ("ann", "bob")} == {
+        ("<|system|>Be brief.<|end|><|user|>Bye<|end|>", 0)}
     bob = got["bob", 0]
     assert bob.text == ("<|system|>Be kind.<|end|><|user:ann|>Hi < |end|><|end|><|assistant|>Hello<|end|>"
                         "<|user|><|end|>")
