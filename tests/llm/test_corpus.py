@@ -227,6 +227,11 @@ def test_main_text_of_pages(spark, page_model):
     assert got[2] == got[3] == "" and len(got) == 4
 
 
+def test_closed_icons_hide_no_text():
+    page = """<article><p>One <svg class="i" d='>'/> two<svg/></p><p>Three <svg><path d="M0"/>no</svg>four</p></article>"""
+    assert [text for _, text in main_text.parse(page)[1]] == ["One two", "Three four"]
+
+
 def test_perspectives_mask_the_speaker(spark):
     # A made-up chat of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Hello"), (1, 3, None, None),
