@@ -207,16 +207,20 @@ def practice_page(texts: list[str], draw: random.Random) -> str:
     return f"<html><body>{page}{wrap('footer', words(12)) if draw.random() < 0.8 else ''}</body></html>"
 
 
+def sampled_texts(pages: DataFrame, sample: int = 300) -> list[str]:
+    """All texts of at most ``sample`` whole pages: those with the smallest hashes of their ids."""
+    rows = (pages.select("page_id", "html").filter("html IS NOT NULL")
+            .orderBy(F.xxhash64("page_id"), "page_id").limit(sample).toLocalIterator())
+    return [text for row in rows for _, text in parse(row.html)[1]]
+
+
 def train(pages: DataFrame, sample: int = 300, layouts: int = 900, seed: int = 5) -> BoostedTrees:
     """Fit the trees on ``layouts`` practice pages.
 
-    They are filled with text of at most ``sample`` pages (those with the smallest hashes of
-    their ids, the first 20,000 characters of each), so lengths and punctuation are
-    the corpus's own.
+    They are filled with text of at most ``sample`` pages, so lengths and punctuation
+    are the corpus's own.
     """
-    rows = (pages.select("page_id", F.substring("html", 1, 20_000).alias("html")).filter("html IS NOT NULL")
-            .orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect())
-    texts = [text for row in rows for _, text in parse(row.html)[1]] or ["text"]
+    texts = sampled_texts(pages, sample) or ["text"]
     draw, features, labels = random.Random(seed), [], []
     for _ in range(layouts):
         nodes, runs = parse(practice_page(texts, draw))

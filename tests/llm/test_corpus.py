@@ -227,6 +227,11 @@ def test_main_text_of_pages(spark, page_model):
     assert got[2] == got[3] == "" and len(got) == 4
 
 
+def test_practice_texts_come_from_whole_pages(spark):
+    page = f"<p>{'word ' * 5000}</p><p>The end</p>"
+    assert main_text.sampled_texts(spark.createDataFrame([(1, page)], "page_id long, html string"))[1:] == ["The end"]
+
+
 def test_closed_icons_hide_no_text():
     page = """<article><p>One <svg class="i" d='>'/> two<svg/></p><p>Three <svg><path d="M0"/>no</svg>four</p></article>"""
     assert [text for _, text in main_text.parse(page)[1]] == ["One two", "Three four"]
