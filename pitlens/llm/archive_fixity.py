@@ -7,6 +7,7 @@ roots settle a file; below unequal ones only the branches that differ are read.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,22 +19,52 @@ from pitlens.session import checkpoint_root
 RECORD = "archive string, offset bigint, record binary"
 
 
+#: How a gzip member begins.
+_GZIP = b"\x1f\x8b\x08"
+
+
+def _member_end(data: bytes, start: int) -> int:
+    """Where the gzip member at ``start`` ends; a damaged one ends where the next record begins."""
+    member, at = zlib.decompressobj(31), start
+    try:
+        while at < len(data) and not member.eof:
+            member.decompress(data[at:at + 65_536])
+            at = min(at + 65_536, len(data))
+        if member.eof:
+            return at - len(member.unused_data)
+    except zlib.error:
+        pass
+    at = data.find(_GZIP, start + 1)
+    while at >= 0:
+        try:
+            if zlib.decompressobj(31).decompress(data[at:at + 1024], 5) == b"WARC/":
+                return at
+        except zlib.error:
+            pass
+        at = data.find(_GZIP, at + 1)
+    return len(data)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``archive, offset, record`` of all records in the uncompressed WARC files at ``path``.
+    """``archive, offset, record`` of all records in the WARC files at ``path``.
 
     A record runs from its version line to the blank lines after its content.
-    Bytes that start no record form one up to the end of the file.
+    Bytes that start no record form one up to the end of the file. In a
+    compressed file each gzip member is a record, as it is stored.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data, start = content.as_py(), 0
+                compressed = name.endswith(".gz") or data.startswith(_GZIP)
                 while start < len(data):
                     head = data.find(b"\r\n\r\n", start)
                     sizes = [int(line.split(b":")[1]) for line in data[start:max(head, start)].split(b"\r\n")
                              if line.lower().startswith(b"content-length:")]
                     whole = data.startswith(b"WARC/", start) and sizes
                     end = min(head + 8 + sizes[0], len(data)) if whole else len(data)
+                    if compressed:
+                        end = _member_end(data, start)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([name]), pa.array([start]), pa.array([data[start:end]], pa.binary())],
                         ["archive", "offset", "record"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import random
@@ -275,3 +276,17 @@ def test_archives_are_read_back(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(bytes(r.record) for r in records))
     read = archive_fixity.read_archives(spark, str(tmp_path)).orderBy("offset").collect()
     assert [(r.offset, bytes(r.record)) for r in read] == [(r.offset, bytes(r.record)) for r in records]
+
+
+def test_compressed_archives_are_read_by_record(spark, tmp_path):
+    # Made-up records, one of them damaged on purpose.
+    pages = spark.range(9).selectExpr("id AS page_id", "concat('u', id) AS url", "repeat(id, 500) AS html")
+    records = [gzip.compress(bytes(r.record)) for r in archive_fixity.archive_pages(pages).orderBy("offset").collect()]
+    damaged = records[:4] + [records[4][:30] + b"damaged" + records[4][37:]] + records[5:]
+    for folder, members in (("first", records), ("second", damaged)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.warc.gz").write_bytes(b"".join(members))
+    copies = tuple(archive_fixity.read_archives(spark, str(tmp_path / f)) for f in ("first", "second"))
+    assert [bytes(r.record) for r in copies[0].orderBy("offset").collect()] == records
+    found = archive_fixity.damaged_records(copies).collect()
+    assert [(r.offset, r.damage) for r in found] == [(sum(map(len, records[:4])), "altered")]
