@@ -12,6 +12,7 @@ ranked within their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import Counter
@@ -36,6 +37,9 @@ _encoders: dict[str, Callable[[str], np.ndarray]] = {}
 def encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from text to token ids for a ``.tiktoken`` rank file, kept per process.
 
+    The ``.json`` file of the same name beside it lists the added tokens, such as
+    ``<|endoftext|>``; where a text contains one, it is that token.
+
     A space before a visible character always begins a token, so texts are cut
     there and the ids of each part are remembered; the result equals encoding the
     text at once.
@@ -46,11 +50,16 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                               special_tokens={}).encode_ordinary
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                 special_tokens=added)
+    encode = encoding.encode_ordinary
     known: dict[str, bytes] = {}
 
     def ids(text: str) -> np.ndarray:
+        if any(token in text for token in added):
+            return np.array(encoding.encode(text, allowed_special="all"), np.uint32)
         parts = text.split(" ")
         if any(not part or part[0].isspace() for part in parts[1:]):
             return np.array(encode(text), np.uint32)

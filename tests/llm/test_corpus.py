@@ -111,6 +111,7 @@ def test_packing_is_exact_and_tight(spark):
 
     folder, texts = os.environ["TOKENIZER_DIR"], _texts()
     texts[71] = "two  spaces \n and  more   of\n\n them "
+    texts |= {72: "a <|endoftext|> b", 73: "<|endoftext|>", 74: "a  <|endoftext|><|endoftext|>b  <|endoftext|>\n c <|end"}
     rows = packing.pack_documents(_frame(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), 256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     at, sequences = defaultdict(int), defaultdict(list)
