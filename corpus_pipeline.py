@@ -24,9 +24,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest doc_id.
+
+    Rows are told apart by numbers of their own, stored so that they stay the same:
+    a row needs no doc_id to be kept, and rows that repeat one are compared too.
+    """
+    folder = f"{checkpoint_root(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    kept = (rows.select("row_id", "doc_id")
+            .join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

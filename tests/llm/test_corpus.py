@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitlens.llm import (archive_fixity, decontamination, dialogues, main_text, packing, pseudonyms,
                          quality_classifier, quality_rules, sharding)
 
@@ -291,3 +292,11 @@ def test_compressed_archives_are_read_by_record(spark, tmp_path):
     assert [bytes(r.record) for r in copies[0].orderBy("offset").collect()] == records
     found = archive_fixity.damaged_records(copies).collect()
     assert [(r.offset, r.damage) for r in found] == [(sum(map(len, records[:4])), "altered")]
+
+
+def test_one_of_equal_documents_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c", "d")]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (3, texts[3]), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        [(None, texts[0]), (None, texts[1]), (5, texts[2]), (3, texts[3]), (None, None)], key=repr)
