@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlens.llm import (decontamination, dialogues, main_text, near_duplicates, packing, pseudonyms,
-                         quality_classifier, quality_rules, sharding)
+from pitlens.llm import (collocations, decontamination, dialogues, main_text, near_duplicates, packing, pseudonyms,
+                         quality_classifier, quality_rules, sharding, token_counts)
 
 #: Rank file of the vocabulary that documents are tokenised with.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -78,3 +78,27 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, base: str, key: str = "replace this key") -> DataFrame:
     """All documents with personal data replaced by keyed pseudonyms."""
     return pseudonyms.with_pseudonyms(_table(spark, base, "documents"), key)
+
+
+def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = None, limit: int = 512) -> DataFrame:
+    """How many tokens every document has, and whether that is over ``limit``."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(_table(spark, base, "documents"), path).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """The strongest run of each document, and digests of all its runs and of its collapsed text."""
+    strongest = F.expr("""array_max(transform(runs, r -> struct(
+        r.length / r.period AS exponent, -r.start AS start, -r.period AS period, r.length AS length)))""")
+    listed = F.expr("""array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')""")
+    return found.withColumn("best", strongest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.start")).alias("start"),
+        "best.length", (-F.col("best.period")).alias("period"),
+        F.expr("(1000 * best.length) DIV -best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words")
+
+
+def common_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, base, "documents"))
