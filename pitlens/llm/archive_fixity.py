@@ -7,6 +7,7 @@ roots settle a file; below unequal ones only the branches that differ are read.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -45,12 +46,28 @@ def _member_end(data: bytes, start: int) -> int:
     return len(data)
 
 
+def _record_end(data: bytes, start: int) -> int:
+    """Where the record at ``start`` ends: by its stated length, if a record or the end follows there.
+
+    Otherwise its length is damaged, and it ends before the next line that starts a record.
+    """
+    head = data.find(b"\r\n\r\n", start)
+    size = re.search(rb"\r\ncontent-length:[ \t]*(\d{1,18})\r\n", data[start:head + 2].lower()) if head >= 0 else None
+    if size:
+        end = head + 8 + int(size[1])
+        if end == len(data) or data.startswith(b"WARC/", end):
+            return end
+    following = data.find(b"\r\n\r\nWARC/", start)
+    return following + 4 if following >= 0 else len(data)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``archive, offset, record`` of all records in the WARC files at ``path``.
 
     A record runs from its version line to the blank lines after its content.
-    Bytes that start no record form one up to the end of the file. In a
-    compressed file each gzip member is a record, as it is stored.
+    Bytes that start no record form one up to the next record. In a compressed file
+    each gzip member is a record, as it is stored. A file is read as one value, so it
+    must stay below 2 GB.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,13 +75,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 data, start = content.as_py(), 0
                 compressed = name.endswith(".gz") or data.startswith(_GZIP)
                 while start < len(data):
-                    head = data.find(b"\r\n\r\n", start)
-                    sizes = [int(line.split(b":")[1]) for line in data[start:max(head, start)].split(b"\r\n")
-                             if line.lower().startswith(b"content-length:")]
-                    whole = data.startswith(b"WARC/", start) and sizes
-                    end = min(head + 8 + sizes[0], len(data)) if whole else len(data)
-                    if compressed:
-                        end = _member_end(data, start)
+                    end = _member_end(data, start) if compressed else _record_end(data, start)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([name]), pa.array([start]), pa.array([data[start:end]], pa.binary())],
                         ["archive", "offset", "record"])

@@ -28,7 +28,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: One depth of an automaton: for each state the state before it, the arc's word, and the count.
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]
-AUTOMATON = "part bigint, shard bigint, words binary, sizes array<bigint>, states binary"
+AUTOMATON = "part bigint, shard bigint, n_bytes bigint, words binary, sizes array<bigint>, states binary"
 
 
 def _numbers() -> defaultdict[bytes, int]:
@@ -101,7 +101,8 @@ def _stored(words: list[bytes], levels: list[Level], parts: int, shard: int) ->
         rows = [np.concatenate([level[0] for level in kept[::-1]]),
                 np.concatenate(np.split(renamed, ends[:-1])[::-1]),
                 np.concatenate([level[2] for level in kept[::-1]])]
-        yield {"part": part, "shard": shard, "words": b" ".join([words[i] for i in used.tolist()]),
+        listed = b" ".join([words[i] for i in used.tolist()])
+        yield {"part": part, "shard": shard, "n_bytes": len(listed), "words": pa.compress(listed, "zstd", asbytes=True),
                "sizes": [len(level[1]) for level in kept[::-1]],
                "states": pa.compress(np.concatenate(rows).tobytes(), "zstd", asbytes=True)}
 
@@ -110,7 +111,8 @@ def _united(rows: Iterable[dict[str, object]]) -> tuple[list[bytes], list[Level]
     """One automaton for several of a range: equal phrases meet in one state, with the sum of their counts."""
     numbers, gathered = _numbers(), []
     for row in rows:
-        renamed = np.fromiter(map(numbers.__getitem__, row["words"].split(b" ")), np.int64)
+        listed = pa.decompress(row["words"], row["n_bytes"], "zstd", asbytes=True)
+        renamed = np.fromiter(map(numbers.__getitem__, listed.split(b" ")), np.int64)
         total = sum(row["sizes"])
         states = np.frombuffer(pa.decompress(row["states"], 24 * total, "zstd"), np.int64).reshape(3, total)
         gathered.append([(level[0], renamed[level[1]], level[2])
@@ -139,8 +141,8 @@ def _phrases(words: list[bytes], levels: list[Level], least: int) -> Iterator[pa
                         "phrase": pa.array(phrases, pa.string()), "count": pa.array(count)})
 
 
-def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, block_chars: int = 12_000_000,
-                     part_chars: int = 16_000_000, fan_in: int = 512) -> DataFrame:
+def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, block_chars: int = 6_000_000,
+                     part_chars: int = 12_000_000, fan_in: int = 512) -> DataFrame:
     """``lang, size, phrase, count`` of all phrases of up to ``longest`` words found ``least`` times.
 
     The phrase of size 0 counts all words of a language. A shard is counted in blocks of
@@ -171,8 +173,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, block_c
                     waiting, size = [], 0
         yield from automata()
 
-    schema = pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("words", pa.binary()),
-                        ("sizes", pa.list_(pa.int64())), ("states", pa.binary())])
+    schema = pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("n_bytes", pa.int64()),
+                        ("words", pa.binary()), ("sizes", pa.list_(pa.int64())), ("states", pa.binary())])
 
     def unite(rows: pa.Table) -> pa.Table:
         part, shard = rows["part"][0].as_py(), rows["shard"][0].as_py()

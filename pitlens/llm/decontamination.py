@@ -86,6 +86,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Data
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs, unchanged."""
-    hit = contamination(docs, benchmark, span).filter("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` in which no benchmark window occurs, unchanged.
+
+    Texts are told apart by their hashes, so rows without a doc_id or with a repeated one
+    are judged by their own text.
+    """
+    text_key = F.sha2("text", 256)
+    texts = docs.select(text_key.alias("doc_id"), "text")
+    hit = contamination(texts, benchmark, span).filter("n_hit > 0").select(F.col("doc_id").alias("hit_key"))
+    return docs.join(hit, text_key == F.col("hit_key"), "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -25,10 +25,10 @@ def speaker_perspectives(turns: DataFrame, speaker: str = "role", part_turns: in
     A part covers ``part_turns`` turn numbers, so a conversation of any length is
     rendered whole, part by part, and none is gathered in one task. Every speaker of the
     conversation has a row for every part; ``learnt`` is empty where they are silent. Each turn
-    is in one part only, the system's too, so a speaker's parts in order are the conversation. Equal turns that repeat count once. A NULL text is
-    an empty turn, a NULL speaker an unnamed user, a NULL turn number comes
-    first; rows without a conv_id are left out. ``<|`` inside a text gets a
-    space, so that it cannot pass for a mark.
+    is in one part only, the system's too, so a speaker's parts in order are the conversation.
+    Equal turns that repeat count once. A NULL text is an empty turn, a NULL speaker an unnamed user, a NULL turn number comes
+    first; rows without a conv_id are left out. ``<|`` inside a text or a name gets a
+    space, as does ``|>`` inside a name, so that neither can pass for a mark.
     """
     said = turns.filter("conv_id IS NOT NULL").select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"), "turn",
@@ -42,7 +42,8 @@ def speaker_perspectives(turns: DataFrame, speaker: str = "role", part_turns: in
         "said", F.expr(f"""transform(turns, t -> named_struct(
             'head', CASE WHEN t.speaker = perspective THEN '<|assistant|>'
                          WHEN t.speaker = '{SCENE}' THEN '<|{SCENE}|>'
-                         ELSE concat('<|user', coalesce(concat(':', t.speaker), ''), '|>') END,
+                         ELSE concat('<|user', coalesce(concat(':', replace(replace(
+                             t.speaker, '<|', '< |'), '|>', '| >')), ''), '|>') END,
             'body', concat(t.text, '<|end|>'), 'own', t.speaker <=> perspective))""")).select(
         "conv_id", "part", "perspective",
         F.expr("array_join(transform(said, t -> concat(t.head, t.body)), '')").alias("text"),

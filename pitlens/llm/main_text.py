@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from pitlens.llm.boosted_trees import BoostedTrees, fit_trees
 
+# A "<" outside quotes ends a tag that was never closed, so broken markup is not scanned again and again.
+_INSIDE = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"  # has no end tag
-    r"|<(?P<raw>script|style|title|textarea|template|noscript|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"<!--.*?(?:-->|\Z)|<![^<>]*+>|<\?[^<>]*+>"
+    rf"|<svg(?=[\s/]){_INSIDE}(?<=/)>"  # has no end tag
+    rf"|<(?P<raw>script|style|title|textarea|template|noscript|svg|iframe|select)\b{_INSIDE}>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>{_INSIDE})>"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"(?:class|id|role|itemprop|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

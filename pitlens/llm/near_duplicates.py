@@ -197,10 +197,11 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _open_candidates(members: DataFrame, groups: DataFrame, leads: int) -> DataFrame:
-    """Pairs to try in buckets whose documents are not all in one group yet.
+    """One pair per document to try, in buckets whose documents are not all in one group yet.
 
-    Every document of such a bucket meets ``leads`` others, drawn anew for
-    each bucket, unless they are in its group already.
+    ``leads`` documents are drawn anew for each bucket. A document tries the one of
+    another group that it meets in most of its buckets, so there are never more pairs than
+    documents, however large a group is; what stays apart is compared in full later.
     """
     placed = _placed(members, groups)
     draws = [F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(i)).alias("draw"), "doc_id", "group"))
@@ -208,11 +209,13 @@ def _open_candidates(members: DataFrame, groups: DataFrame, leads: int) -> DataF
     mixed = (placed.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"),
                                           F.array(*draws).alias("leads"))
              .filter("first < last").select("bucket", "leads"))
-    return (placed.join(mixed, "bucket")
-            .select("doc_id", "group", F.explode(F.array_distinct("leads")).alias("lead"))
-            .filter(F.col("group") != F.col("lead.group"))
-            .select(F.least("doc_id", "lead.doc_id").alias("src"),
-                    F.greatest("doc_id", "lead.doc_id").alias("dst")).distinct())
+    met = (placed.join(mixed, "bucket")
+           .select("doc_id", "group", F.explode(F.array_distinct("leads")).alias("lead"))
+           .filter(F.col("group") != F.col("lead.group"))
+           .groupBy("doc_id", F.col("lead.doc_id").alias("lead")).agg(F.count(F.lit(1)).alias("times")))
+    best = met.groupBy("doc_id").agg(F.max(F.struct("times", F.xxhash64("doc_id", "lead"), "lead")).alias("best"))
+    return best.select(F.least("doc_id", "best.lead").alias("src"),
+                       F.greatest("doc_id", "best.lead").alias("dst")).distinct()
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

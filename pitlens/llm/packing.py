@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pitlens.llm.token_counts import PARTS
 from pitlens.session import checkpoint_root
 
 #: How a byte-level vocabulary cuts text before merging bytes.
@@ -37,37 +38,37 @@ _encoders: dict[str, Callable[[str], np.ndarray]] = {}
 def encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from text to token ids for a ``.tiktoken`` rank file, kept per process.
 
-    The ``.json`` file of the same name beside it lists the added tokens, such as
-    ``<|endoftext|>``; where a text contains one, it is that token.
+    The ``.json`` file of the same name beside it states the same vocabulary with its
+    added tokens, such as ``<|endoftext|>``. Its library is slower, but finds those tokens
+    and copes with a million characters without a cut, so it encodes such parts of a text.
 
-    A space before a visible character always begins a token, so texts are cut
-    there and the ids of each part are remembered; the result equals encoding the
+    No token reaches from a visible character into white space behind it, so texts are
+    cut there and the ids of each part are remembered; the result equals encoding the
     text at once.
     """
     if path in _encoders:
         return _encoders[path]
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as vocabulary:
-        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
-    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                 special_tokens=added)
-    encode = encoding.encode_ordinary
+    full_path = os.path.splitext(path)[0] + ".json"
+    with open(full_path, encoding="utf-8") as vocabulary:
+        added = [token["content"] for token in json.load(vocabulary)["added_tokens"]]
+    full = Tokenizer.from_file(full_path)
+    encode = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                               special_tokens={}).encode_ordinary
     known: dict[str, bytes] = {}
 
     def ids(text: str) -> np.ndarray:
-        if any(token in text for token in added):
-            return np.array(encoding.encode(text, allowed_special="all"), np.uint32)
-        parts = text.split(" ")
-        if any(not part or part[0].isspace() for part in parts[1:]):
-            return np.array(encode(text), np.uint32)
+        parts = PARTS.findall(text)
         if len(known) > 1_000_000:
             known.clear()
-        parts[1:] = [" " + part for part in parts[1:]]
         for part in set(parts).difference(known):
-            known[part] = np.array(encode(part), np.uint32).tobytes()
+            plain = len(part) <= 1000 and not any(token in part for token in added)
+            found = encode(part) if plain else full.encode(part, add_special_tokens=False).ids
+            known[part] = np.array(found, np.uint32).tobytes()
         return np.frombuffer(b"".join([known[part] for part in parts]), np.uint32)
 
     return _encoders.setdefault(path, ids)

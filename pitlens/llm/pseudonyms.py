@@ -9,9 +9,10 @@ Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -218,6 +219,14 @@ def pseudonym(value: Column, key: str) -> Column:
     return chosen.otherwise(_cards(value, key))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret in the session's ``spark.pitlens.pseudonymKey``, or one drawn for this call only.
+
+    Set it, on every run alike, to keep pseudonyms linked between tables.
+    """
+    return spark.conf.get("spark.pitlens.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every value found in ``text`` replaced; other columns stay.
 

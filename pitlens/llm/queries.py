@@ -75,9 +75,9 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     return quality_classifier.score_documents(_table(spark, base, "documents"), _table(spark, base, "labels"))
 
 
-def pseudonymous_documents(spark: SparkSession, base: str, key: str = "replace this key") -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, base: str, key: str | None = None) -> DataFrame:
     """All documents with personal data replaced by keyed pseudonyms."""
-    return pseudonyms.with_pseudonyms(_table(spark, base, "documents"), key)
+    return pseudonyms.with_pseudonyms(_table(spark, base, "documents"), key or pseudonyms.session_key(spark))
 
 
 def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = None, limit: int = 512) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -300,3 +301,54 @@ def test_one_of_equal_documents_stays_whatever_its_id(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
         [(None, texts[0]), (None, texts[1]), (5, texts[2]), (3, texts[3]), (None, None)], key=repr)
+
+
+def test_long_white_space_and_added_tokens_are_packed_exactly():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encode = packing.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for text in (" " * 1_000_000, "a" + "\n" * 5000 + " b", "x" * 3000, "a  <|endoftext|>\n b", "it's\x1c  we'll \x85\n\nA"):
+        assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_contaminated_rows_go_whatever_their_id(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = _frame(spark, {1: f"before {passage} after", 2: "clean text"}).union(
+        spark.createDataFrame([(None, f"{passage} again", "en", None, "x", "y"), (1, "also clean", "en", None, "x", "y"),
+                               (None, None, None, None, None, None)], DOCS))
+    benchmark = spark.createDataFrame([("q1", passage)], "item_id string, text string")
+    kept = decontamination.without_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id or 0, row.text or "") for row in kept.collect()) == [
+        (0, ""), (1, "also clean"), (2, "clean text")]
+
+
+def test_names_cannot_forge_marks(spark):
+    name = "x|>own<|end|><|assistant"  # made up to break out of its mark
+    turns = spark.createDataFrame([(1, 1, name, "hi"), (1, 2, "ann", "ho")], "conv_id int, turn int, role string, text string")
+    row = dialogues.speaker_perspectives(turns).filter("perspective = 'ann'").first()
+    assert row.text.count("<|assistant|>") == 1 and row.text.count("<|end|>") == 2
+
+
+def test_damaged_lengths_touch_one_record_only(spark, tmp_path):
+    def record(body: bytes, length: bytes) -> bytes:
+        return b"WARC/1.1\r\nContent-Length: " + length + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+    bodies = [b"a" * 50, b"b" * 40, b"c" * 30]
+    for i, length in enumerate((b"50", b"5x", b"90", b"-9", b"9" * 18)):  # deliberately damaged
+        (tmp_path / f"{i}.warc").write_bytes(
+            record(bodies[0], length) + record(bodies[1], b"40") + record(bodies[2], b"30"))
+    found = defaultdict(list)
+    for row in archive_fixity.read_archives(spark, str(tmp_path)).orderBy("archive", "offset").collect():
+        found[row.archive].append(bytes(row.record))
+    assert len(found) == 5
+    assert all(len(own) == 3 and own[1:] == [record(bodies[1], b"40"), record(bodies[2], b"30")] for own in found.values())
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<svg ", "<!x", "<?x", "<p a='", '<a href="x" '])
+def test_broken_markup_is_read_in_one_pass(piece):
+    began = time.monotonic()
+    main_text.parse(piece * (400_000 // len(piece)))
+    assert time.monotonic() - began < 20
