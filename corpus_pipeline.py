@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace personal data by pseudonyms and count the characters anew."""
-    return pseudonyms.with_pseudonyms(docs, key="replace this key").withColumn(
+    return pseudonyms.with_pseudonyms(docs, key=pseudonyms.session_key(spark)).withColumn(
         "n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
