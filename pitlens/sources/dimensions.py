@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlens.sinks.versions import replace_tables
+
 TABLE_COLUMNS = ["table_id", "table_min", "table_max", "num_decks", "penetration"]
 
 PLAYER_PROFILE_COLUMNS = [
@@ -73,13 +75,6 @@ def default_ramp() -> F.Column:
     return F.create_map(*items)
 
 
-def write_dimensions(players: DataFrame, game_tables: DataFrame, out_base: str) -> None:
-    """Replace both stored dimensions under ``out_base``, where the table readers find them."""
-    named = players.withColumns({c: clean_text(F.col(c)) for c in ("player_name", "team_name")})
-    named.write.mode("overwrite").parquet(f"{out_base}/players.parquet")
-    game_tables.write.mode("overwrite").parquet(f"{out_base}/game_tables.parquet")
-
-
 # Column defaults of the stored dimensions, applied when a bulk file omits them.
 PLAYER_DEFAULTS = {"skill": "1.00", "counting": "0.00", "kelly_unit": "0.0000",
                    "max_session_loss_pct": "0.50", "max_session_win_pct": "1.00"}
@@ -99,32 +94,57 @@ TABLE_TYPES = {"table_id": "string", "table_min": "decimal(10,2)",
                "created_at": "timestamp"}
 
 
-def read_tab_separated(spark, path: str, types: dict[str, str],
-                       defaults: dict[str, str]) -> DataFrame:
-    """Rows of a tab-separated bulk file with a header line; ``\\N`` is NULL.
+# The fields of a load file's lines, in order; the stored tables' other columns take defaults.
+PLAYER_FIELDS = ["player_id", "role", "team_id", "bankroll", "initial_bankroll", "player_name", "team_name",
+                 "skill", "counting", "kelly_unit", "bet_spread", "entry_tc", "exit_tc", "max_session_loss_pct",
+                 "max_session_win_pct"]
+TABLE_FIELDS = TABLE_COLUMNS
+
+
+def _unescaped(text: F.Column) -> F.Column:
+    """A field's value: ``\\N`` is NULL, ``\\t``, ``\\n`` and ``\\r`` are control characters, ``\\\\`` a backslash."""
+    def plain(part: F.Column) -> F.Column:  # a part between escaped backslashes
+        for escape, sign in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            part = F.replace(part, F.lit(escape), F.lit(sign))
+        return part
+
+    return F.when(text != "\\N", F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\"))
 
-    Columns are typed from ``types``; a column the file omits takes its
-    default (NULL when it has none).
+
+def read_load_file(spark: SparkSession, path: str, fields: list[str], types: dict[str, str],
+                   defaults: dict[str, str], required: tuple[str, ...]) -> DataFrame:
+    """Rows of a tab-separated file without header, with all columns of ``types``.
+
+    Reading fails at a line with another number of ``fields``, without a ``required`` value
+    or with a value that doesn't fit its type. Columns that the file lacks take their
+    default, or NULL.
     """
-    raw = (spark.read.option("sep", "\t").option("header", "true")
-           .option("nullValue", "\\N").option("quote", "\u0000").csv(path))
-    cols = []
-    for name, dtype in types.items():
-        if name in raw.columns:
-            cols.append(F.col(name).cast(dtype).alias(name))
-        else:
-            cols.append(F.lit(defaults.get(name)).cast(dtype).alias(name))
-    return raw.select(*cols)
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.split("value", "\t").alias("parts"))
+    wrong = F.raise_error(F.concat(F.lit(f"expected {len(fields)} fields and got "), F.size("parts").cast("string")))
+    parts = lines.select(F.when(F.size("parts") == len(fields), F.col("parts")).otherwise(wrong).alias("parts"))
+
+    def value(name: str) -> F.Column:
+        if name not in fields:
+            return F.lit(defaults.get(name))
+        found = _unescaped(F.col("parts")[fields.index(name)])
+        return F.coalesce(found, F.raise_error(F.lit(f"a line has no {name}"))) if name in required else found
+
+    return parts.select(*[value(name).cast(dtype).alias(name) for name, dtype in types.items()])
 
 
-def load_dimension_files(spark, players_path: str, tables_path: str, out_base: str,
+def load_dimension_files(spark: SparkSession, players_path: str, tables_path: str, store: str,
                          load_time: str | None = None) -> None:
-    """Replace both stored dimensions from tab-separated bulk files.
+    """Replace both stored dimensions from tab-separated files, or neither.
 
-    Timestamps that a file omits are ``load_time``, or the time of the load.
+    ``store`` is a versioned store (see :mod:`pitlens.sinks.versions`) with the tables ``players``
+    and ``game_tables``. A bad line in either file fails the load and leaves both as they were.
+    Tabs and newlines in names become spaces. Timestamps are ``load_time``, or the time of the load.
     """
     loaded = load_time or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S+00:00")
     times = {"created_at": loaded, "updated_at": loaded}
-    players = read_tab_separated(spark, players_path, PLAYER_TYPES, PLAYER_DEFAULTS | times)
-    game_tables = read_tab_separated(spark, tables_path, TABLE_TYPES, TABLE_DEFAULTS | times)
-    write_dimensions(players, game_tables, out_base)
+    players = read_load_file(spark, players_path, PLAYER_FIELDS, PLAYER_TYPES, PLAYER_DEFAULTS | times,
+                             ("player_id", "role", "bankroll", "initial_bankroll"))
+    game_tables = read_load_file(spark, tables_path, TABLE_FIELDS, TABLE_TYPES, TABLE_DEFAULTS | times, ("table_id",))
+    replace_tables(spark, store, {
+        "players": players.withColumns({c: clean_text(F.col(c)) for c in ("player_name", "team_name")}),
+        "game_tables": game_tables})

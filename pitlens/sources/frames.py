@@ -64,8 +64,10 @@ def _with_registry(framed: DataFrame, registry: DataFrame) -> DataFrame:
     reg = bounded_broadcast(registry.select(
         F.col("schema_id").alias("registry_id"), F.col("event_type").alias("registry_type")))
     joined = framed.join(reg, framed.schema_id == reg.registry_id, "left")
+    # Parsers stop behind the first value; in a list, what follows it shows.
+    alone = F.from_json(F.concat(F.lit('{"all":['), "payload", F.lit("]}")), "all array<string>")["all"]
     return joined.withColumn(
-        "is_object", F.json_object_keys(F.col("payload")).isNotNull())
+        "is_object", F.json_object_keys(F.col("payload")).isNotNull() & (F.size(alone) == 1))
 
 
 def _classified(messages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -79,6 +81,15 @@ def _classified(messages: DataFrame, registry: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def sorted_frames(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every frame in one pass: decoded fields where it is good, ``reason`` where it is not."""
+    body = F.when(F.col("reason").isNull(), F.from_json("payload", FRAME_FIELDS))
+    return _classified(messages, registry).withColumn("body", body).select(
+        "topic", "partition", "offset", F.col("key").alias("frame_key"), "broker_ts", "value_length", "schema_id",
+        F.col("registry_type").alias("event_type"), "reason",
+        *[F.col(f"body.{f.name}").alias(f.name) for f in FRAME_FIELDS.fields])
+
+
 def decode_frames(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Good frames as wide typed events; redelivered copies stay separate rows."""
     good = _classified(messages, registry).filter(F.col("reason").isNull())

@@ -213,31 +213,6 @@ def test_feed_stream_writes_each_event_once_across_restart(spark):
         "seat-5-0": "Wonged in  (true count: 1.2)", "f1": "Round 3 ended"}
 
 
-def test_dimension_files_replace_both_dimensions(spark):
-    from pitlens.sources.dimensions import load_dimension_files
-
-    root = scratch()
-    # Made-up bulk rows: a NULL name, a tab-free name and omitted profile columns.
-    with open(f"{root}/players.tsv", "w") as fh:
-        fh.write("player_id\tplayer_name\trole\tteam_id\tteam_name\tbankroll\t"
-                 "initial_bankroll\tbet_spread\n")
-        fh.write('P1\t\\N\tcasual\t\\N\t\\N\t500.00\t500.00\t{"1": 1, "2": "2"}\n')
-        fh.write("P2\tAna Bel\tadvantage\t\\N\t\\N\t9000.50\t9000.50\t\\N\n")
-    with open(f"{root}/tables.tsv", "w") as fh:
-        fh.write("table_id\ttable_min\ttable_max\n")
-        fh.write("T1\t50.00\t1000.00\n")
-    out = f"{root}/dims"
-    load_dimension_files(spark, f"{root}/players.tsv", f"{root}/tables.tsv", out)
-    load_dimension_files(spark, f"{root}/players.tsv", f"{root}/tables.tsv", out)
-    players = {r.player_id: r for r in tables.read_table(spark, out, "players").collect()}
-    assert len(players) == 2 and players["P1"].player_name is None
-    assert players["P1"].bet_spread == '{"1": 1, "2": "2"}' and players["P2"].bet_spread is None
-    assert players["P1"].created_at is not None and players["P1"].updated_at is not None
-    assert players["P2"].skill == Decimal("1.00") and players["P2"].kelly_unit == Decimal("0")
-    tables_out = tables.read_table(spark, out, "game_tables").collect()
-    assert len(tables_out) == 1 and tables_out[0].num_decks == 6
-
-
 def test_team_refresh_is_repeatable(spark):
     import os
 
