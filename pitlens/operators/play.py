@@ -1,17 +1,18 @@
 """Settlement and basic-strategy audits of recorded hands.
 
 Player state at a decision is rebuilt from the cards dealt to that player in
-the round before the decision, joined on (table, round, player), so each join
+the round before the decision, ordered within (table, round, player), so each
 group is one seat in one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.functions.columns import card_value, earliest
 from pitlens.operators.cards import hand_totals
+from pitlens.operators.joins import bounded_broadcast
 
 SEAT = ["table_id", "round_id", "player_id"]
 
@@ -89,13 +90,14 @@ def _vs(up: Column, *values: int) -> Column:
 def basic_strategy(total: Column, soft: Column, aceless: Column, pair_value: Column,
                    two_cards: Column, first_decision: Column, up: Column,
                    double_after_split: bool = True, soft_doubles: bool = True,
-                   late_surrender: bool = True) -> Column:
+                   late_surrender: bool = True, splits: bool = True,
+                   can_afford_double: Column | None = None) -> Column:
     """The chart's action for a hand; ``up`` is the dealer's up-card, ace as 1.
 
     ``pair_value`` is the rank value of a two-card pair (ace 1), NULL when
     the hand is not a pair; ten-valued pairs never split.
     """
-    can_double = two_cards
+    can_double = two_cards if can_afford_double is None else two_cards & can_afford_double
     hard = ~soft
 
     surrender = ((hard & two_cards & first_decision & pair_value.isNull())
@@ -142,60 +144,73 @@ def basic_strategy(total: Column, soft: Column, aceless: Column, pair_value: Col
     chosen = F.when(soft & (aceless <= 10), soft_action).otherwise(hard_action)
     chosen = F.when((chosen == DOUBLE) & ~can_double, F.lit(HIT)).otherwise(chosen)
     return (F.when(surrender, F.lit(SURRENDER))
-            .when(F.coalesce(split, F.lit(False)), F.lit(SPLIT))
+            .when(F.coalesce(split, F.lit(False)) & F.lit(splits), F.lit(SPLIT))
             .otherwise(chosen))
 
 
-def decision_states(cards: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each decision with the player's hand just before it.
+def decision_states(cards: DataFrame, actions: DataFrame, bets: DataFrame | None = None) -> DataFrame:
+    """Each decision with the player's hand just before it, from one ordered pass over each seat.
 
-    Rounds where the player split are left out: a split moves a card without
-    an event, so the hand cannot be rebuilt from the log.
+    Cards and decisions of a player in a round are merged by time, and the hand is a running
+    value over them. ``short_of_money`` is true if the player's bet there left less than
+    another such bet; without ``bets`` it is false.
     """
-    split_seats = actions.filter(F.col("action") == SPLIT).select(*SEAT).distinct()
-    acts = actions.join(split_seats, SEAT, "left_anti").select(
-        "event_id", *SEAT, F.col("timestamp").alias("decided_at"), "action",
-        "player_hand_value", "dealer_upcard_value", "true_count")
-    held = cards.filter(F.col("recipient_type") == "PLAYER").select(
-        "table_id", "round_id", F.col("recipient_id").alias("player_id"),
-        F.col("timestamp").alias("dealt_at"), "card_rank")
-    earlier_acts = actions.select(*SEAT, F.col("timestamp").alias("acted_at"))
-    joined = acts.join(held, SEAT).filter(F.col("dealt_at") < F.col("decided_at"))
-    v = card_value(F.col("card_rank"))
-    state = joined.groupBy("event_id", *SEAT, "decided_at", "action", "player_hand_value",
-                           "dealer_upcard_value", "true_count").agg(
-        F.count(F.lit(1)).alias("cards"),
-        F.sum(v).alias("hard"),
-        F.sum(F.when(F.col("card_rank") != "ACE", v).otherwise(F.lit(0))).alias("aceless"),
-        F.max((F.col("card_rank") == "ACE").cast("int")).alias("aces"),
-        F.min("card_rank").alias("low_rank"), F.max("card_rank").alias("high_rank"))
-    prior = (state.select("event_id", *SEAT, "decided_at")
-             .join(earlier_acts, SEAT)
-             .filter(F.col("acted_at") < F.col("decided_at"))
-             .groupBy("event_id").agg(F.count(F.lit(1)).alias("prior_actions")))
-    return state.join(prior, "event_id", "left").withColumn(
-        "prior_actions", F.coalesce(F.col("prior_actions"), F.lit(0)))
-
-
-def strategy_audit(cards: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each decision against the basic-strategy chart, with the player's adherence."""
-    st = decision_states(cards, actions)
+    rank = F.col("card_rank")
+    value = card_value(rank)
+    rows = actions.select("event_id", *SEAT, "timestamp", "action", "player_hand_value", "dealer_upcard_value",
+                          "true_count").unionByName(
+        cards.filter(F.col("recipient_type") == "PLAYER").select(
+            "table_id", "round_id", F.col("recipient_id").alias("player_id"), "timestamp", "card_rank"),
+        allowMissingColumns=True).withColumn("short", F.lit(False))
+    if bets is not None:
+        rows = rows.unionByName(bets.select(*SEAT, (F.col("bankroll_after") < F.col("bet_amount")).alias("short")),
+                                allowMissingColumns=True)
+    seat = Window.partitionBy(*SEAT)
+    before = seat.orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    running = {
+        "cards": F.count("card_rank"), "hard": F.sum(value), "aceless": F.sum(F.when(rank != "ACE", value).otherwise(0)),
+        "aces": F.max((rank == "ACE").cast("int")), "low_rank": F.min("card_rank"), "high_rank": F.max("card_rank"),
+        "prior_actions": F.count("action")}
+    return (rows.withColumns({name: found.over(before) for name, found in running.items()})
+            .withColumn("short_of_money", F.max("short").over(seat))
+            .filter(F.col("action").isNotNull()).drop("card_rank", "short"))
+
+
+def strategy_audit(cards: DataFrame, actions: DataFrame, bets: DataFrame | None = None, splits: bool = False
+                   ) -> DataFrame:
+    """Each decision against the basic-strategy chart, with the player's adherence.
+
+    A decision is not ``judged``, and has no chart action, if the rebuilt hand differs from the
+    logged value, as when a card was lost in transit, or if the dealer's up-card is unknown.
+    Pairs are split only where ``splits`` are offered.
+    """
+    st = decision_states(cards, actions, bets)
     soft = (F.col("aces") == 1) & (F.col("hard") + 10 <= 21)
     total = F.when(soft, F.col("hard") + 10).otherwise(F.col("hard"))
     two = F.col("cards") == 2
-    pair_value = F.when(two & (F.col("low_rank") == F.col("high_rank")),
-                        card_value(F.col("low_rank")))
+    pair = two & (F.col("low_rank") == F.col("high_rank"))
+    pair_value = F.when(pair, card_value(F.col("low_rank")))
     pair_value = F.when(pair_value < 10, pair_value)
     chart = basic_strategy(total, soft, F.col("aceless"), pair_value, two,
-                           F.col("prior_actions") == 0, F.col("dealer_upcard_value"))
+                           F.col("prior_actions") == 0, F.col("dealer_upcard_value"), splits=splits,
+                           can_afford_double=~F.col("short_of_money"))
+    judged = F.coalesce((total == F.col("player_hand_value")) & F.col("dealer_upcard_value").isNotNull(), F.lit(False))
     rows = st.select(
         "event_id", "player_id", "table_id", "round_id",
-        total.cast("int").alias("hand_value"), soft.alias("soft"),
-        (two & (F.col("low_rank") == F.col("high_rank"))).alias("pair"),
-        F.col("dealer_upcard_value"), F.col("true_count"),
-        F.col("action").alias("logged_action"), chart.alias("chart_action"))
+        total.cast("int").alias("hand_value"), soft.alias("soft"), pair.alias("pair"),
+        "dealer_upcard_value", "true_count", F.col("action").alias("logged_action"), judged.alias("judged"),
+        F.when(judged, chart).alias("chart_action"))
     rows = rows.withColumn("follows_chart", F.col("logged_action") == F.col("chart_action"))
     adherence = rows.groupBy("player_id").agg(
         F.avg(F.col("follows_chart").cast("double")).alias("player_adherence"),
-        F.count(F.lit(1)).alias("player_decisions"))
+        F.count("follows_chart").alias("player_decisions"))
     return rows.join(adherence, "player_id")
+
+
+def adherence_by_role(decisions: DataFrame, players: DataFrame) -> DataFrame:
+    """Per player role: judged decisions, those that follow the chart, their share, and unjudged ones."""
+    roles = bounded_broadcast(players.select("player_id", "role"))
+    return decisions.join(roles, "player_id", "left").groupBy("role").agg(
+        F.count("follows_chart").alias("decisions"), F.count_if("follows_chart").alias("followed"),
+        F.avg(F.col("follows_chart").cast("double")).alias("adherence"),
+        F.count_if(~F.col("judged")).alias("unjudged"))

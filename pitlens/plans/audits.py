@@ -90,6 +90,13 @@ def strategy_audit(spark: SparkSession, base: str) -> DataFrame:
     return play.strategy_audit(dealt_cards(spark, base), logged_actions(spark, base))
 
 
+def strategy_adherence_by_role(spark: SparkSession, base: str) -> DataFrame:
+    """Per player role, the share of logged decisions that follow the basic-strategy chart."""
+    bets = tables.bets(spark, base, ["table_id", "round_id", "player_id", "bet_amount", "bankroll_after"])
+    decisions = play.strategy_audit(dealt_cards(spark, base), logged_actions(spark, base), bets)
+    return play.adherence_by_role(decisions, tables.read_table(spark, base, "players"))
+
+
 def house_ledger(spark: SparkSession, base: str) -> DataFrame:
     """The house's result per table from logged outcomes."""
     return audits.house_ledger(tables.outcomes(spark, base, ["table_id", "result", "payout"]))
