@@ -65,9 +65,9 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
         parts = PARTS.findall(text)
         if len(known) > 1_000_000:
             known.clear()
+        special = any(token in text for token in added)
         for part in set(parts).difference(known):
-            plain = len(part) <= 1000 and not any(token in part for token in added)
-            found = encode(part) if plain else full.encode(part, add_special_tokens=False).ids
+            found = full.encode(part, add_special_tokens=False).ids if special or len(part) > 1000 else encode(part)
             known[part] = np.array(found, np.uint32).tobytes()
         return np.frombuffer(b"".join([known[part] for part in parts]), np.uint32)
 
