@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from pitlens.plans import audits, detection, dimensions, feed, monitoring, reports, teams
+from pitlens.plans import audits, casework, detection, dimensions, feed, monitoring, reports, teams
 from pitlens.session import build_session
 
-PLAN_MODULES = (detection, feed, reports, teams, audits, monitoring, dimensions)
+PLAN_MODULES = (detection, feed, reports, teams, audits, casework, monitoring, dimensions)
 
 
 def plan_functions() -> dict:

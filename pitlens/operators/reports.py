@@ -136,16 +136,22 @@ def detection_recall(anomalies: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def alert_incidents(alerts: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
-    """Alerts of one player at one table merged into incidents.
+def numbered_incidents(alerts: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
+    """Alerts with the number of their incident at the player's table, from 1.
 
     An alert detected at most ``gap`` after the one before it belongs to the same incident.
     """
     order = Window.partitionBy("player_id", "table_id").orderBy("anomaly_detected_at")
     at = F.col("anomaly_detected_at")
     starts = F.coalesce(at > F.lag(at).over(order) + F.expr(f"INTERVAL {gap}"), F.lit(True))
-    return (alerts.withColumn("starts", starts.cast("int"))
-            .withColumn("incident", F.sum("starts").over(order))
+    return alerts.withColumn("starts", starts.cast("int")).withColumn("incident", F.sum("starts").over(order)).drop(
+        "starts")
+
+
+def alert_incidents(alerts: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
+    """Alerts of one player at one table merged into incidents."""
+    at = F.col("anomaly_detected_at")
+    return (numbered_incidents(alerts, gap)
             .groupBy("player_id", "table_id", "incident").agg(
                 F.min(at).alias("started_at"), F.max(at).alias("ended_at"),
                 F.count(F.lit(1)).alias("alerts"),
