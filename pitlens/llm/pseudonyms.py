@@ -17,13 +17,21 @@ from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
+_HEX = "[0-9A-Fa-f]{1,4}"
+
 #: Values that keep to themselves: a number before them does not run on into them.
 _APART = {
     "email": r"[^\s@\"'<>()\[\],;:|=]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "network": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\d|\.\d)",
     "iso_date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
     "day_date": r"(?<![\d.])\d\d\.\d\d\.\d{4}(?!\d|\.\d)",
+    "slash_date": r"(?<![\d/])\d\d/\d\d/\d{4}(?![\d/])",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
+    "national_phone": (r"(?:(?<![\d)])\(\d{3}\) ?\d{3}[ .-]\d{4}|(?<![\d.-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4})"
+                       r"(?!\d|[.-]\d)"),
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "long_network": (rf"(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}"
+                     rf"|(?=[A-Fa-f]*\d)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])"),
     "secret": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
 }
 _OTHER = "|".join(_APART.values())
@@ -196,6 +204,46 @@ def _date(value: Column, form: str, key: str) -> Column:
     return F.when(number.between(0, DATE_BASE ** 2 - 1), F.date_format(moved, form)).otherwise(value)
 
 
+def _slash_date(value: Column, key: str) -> Column:
+    """Month first where that is a date, else day first.
+
+    A date that can only be read day first is moved on until the new one is such a date too, so the
+    two readings never give the same pseudonym.
+    """
+    def on(date: Column, _: Column) -> Column:
+        return F.when(F.substring(date, 1, 2) > "12", date).otherwise(_date(date, "dd/MM/yyyy", key))
+
+    # Two days in five can be read both ways: 60 more steps leave one in 10 ** 24 of them.
+    day_first = F.aggregate(F.sequence(F.lit(1), F.lit(60)), _date(value, "dd/MM/yyyy", key), on)
+    return F.when(F.substring(value, 1, 2) > "12", day_first).otherwise(_date(value, "MM/dd/yyyy", key))
+
+
+def _account_remainder(head: Column, body: Column) -> Column:
+    """The remainder by 97 of an account number (IBAN) with its first four characters moved behind the rest."""
+    def add(total: Column, char: Column) -> Column:
+        digit = char.between("0", "9")
+        return (total * F.when(digit, 10).otherwise(100) + F.ascii(char) - F.when(digit, 48).otherwise(55)) % 97
+
+    return F.aggregate(F.split(F.concat(F.translate(body, " ", ""), head), ""), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """A valid account number becomes another valid one of the same country.
+
+    Up to two words in capitals behind it, such as a currency, stay. What is not valid stays.
+    """
+    def renewed(text: Column) -> Column:
+        country, body = F.substring(text, 1, 2), F.substr(text, F.lit(5))
+        new = F.transform(F.array(_permuted_text(body, key)), lambda b: F.concat(
+            country, F.lpad((98 - _account_remainder(F.concat(country, F.lit("00")), b)).cast("string"), 2, "0"), b))[0]
+        return F.when(_account_remainder(F.substring(text, 1, 4), body) == 1,
+                      F.concat(new, F.substr(value, F.length(text) + 1)))
+
+    shorter = [F.regexp_replace(value, f"(?: [A-Z0-9]+){{{words}}}$", "") for words in (1, 2)]
+    found = F.filter(F.transform(F.array(value, *shorter), renewed), lambda new: new.isNotNull())
+    return F.coalesce(F.get(found, F.lit(0)), value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that matches one of the patterns.
 
@@ -211,7 +259,9 @@ def pseudonym(value: Column, key: str) -> Column:
         "email": split_at("^([^@]*)@", False), "phone": split_at(r"^(\+\d{1,3}?(?=\D|\d{10}$)|\+)", True),
         "network": _network(value, key), "iso_date": _date(value, "yyyy-MM-dd", key),
         "day_date": _date(value, "dd.MM.yyyy", key), "social": _permuted_text(value, key),
-        "secret": _permuted_text(value, key, letters=6),
+        "secret": _permuted_text(value, key, letters=6), "slash_date": _slash_date(value, key),
+        "national_phone": _permuted_text(value, key), "account": _account(value, key),
+        "long_network": _permuted_text(value, key, letters=6),
     }
     chosen = F
     for kind, way in ways.items():

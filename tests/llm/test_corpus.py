@@ -146,6 +146,30 @@ def test_cutting_patterns_meet_the_demand_near_the_bound():
     assert sum(a for _, a in plan) <= 1.03 * (demand * sizes).sum() / 2048 + 1
 
 
+def test_pseudonyms_of_national_formats(spark):
+    # Made-up numbers, dates and addresses; the account numbers are published examples.
+    moved = ["(555) 867-5309", "555-867-5309", "555.867.5309", "12/31/1999", "31/12/1999", "2001:db8::1",
+             "fe80::1ff:fe23:4567:890a", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "BE68 5390 0754 7034"]
+    kept = ["99/99/1999", "1/12/31/1999", "GB82 WEST 1234 5698 7654 33", "978-3-16-148410-0", "std::abc", "add::bee",
+            "12:30:45", "10-20-30"]
+    texts = [f"see {value} EUR now" for value in moved + kept]
+    new = [r.text for r in pseudonyms.with_pseudonyms(_frame(spark, dict(enumerate(texts))), "key").orderBy("doc_id").collect()]
+    assert new[len(moved):] == texts[len(moved):]
+    for old, text in zip(moved, new):
+        value = text.removeprefix("see ").removesuffix(" EUR now")
+        assert value != old and [c if not c.isalnum() else "" for c in value] == [c if not c.isalnum() else "" for c in old]
+        if old[:2] in ("GB", "DE", "BE"):
+            plain = value.replace(" ", "")
+            assert value[:2] == old[:2] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_slash_dates_never_share_a_pseudonym(spark):
+    days = spark.range(4000).select(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    texts = days.select(F.date_format("day", "MM/dd/yyyy").alias("text")).union(
+        days.select(F.date_format("day", "dd/MM/yyyy"))).distinct()
+    assert pseudonyms.with_pseudonyms(texts, "key").distinct().count() == texts.count()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Addresses, numbers and tokens made up for the test.
     texts = {1: "Ask an.na7@mail.example.com or +1 (076) 555-8046.", 2: "an.na7@mail.example.com", 3: None, 4: "",
