@@ -2,19 +2,27 @@
 
 Positive-unlabelled learning: the risk of a classifier is estimated from good
 documents, unlabelled ones and the share of good ones among those, without
-trusting any text to be bad. The part of the risk that stands for bad
-documents is kept from falling below zero, where a model would only memorise.
+trusting any text to be bad; that share is estimated from the same two samples.
+The part of the risk that stands for bad documents is kept from falling below
+zero, where a model would only memorise.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Inputs of the score, each between 0 and 1, from the counts of ``_counts``.
+#: Left out of words.
+PUNCTUATION = ".,;:\"'()"
+
+#: Words are hashed into this many buckets; each bucket has a weight of its own.
+BUCKETS = 1024
+
+#: Further inputs of the score, each between 0 and 1, from counts over the whole text.
 FEATURES = {
     "length": "ln(1 + n_words) / (5 + ln(1 + n_words))",
     "few_words": "10 / (10 + n_words)",
@@ -30,93 +38,133 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class Model:
-    weights: tuple[float, ...]
-    bias: float
+    """Weights of ``FEATURES``, then of the word buckets."""
+
+    weights: tuple[float, ...] = (0.0,) * (len(FEATURES) + BUCKETS)
+    bias: float = 0.0
 
     def score(self) -> Column:
-        """Probability of good quality from the feature columns."""
-        total = F.lit(self.bias)
+        """Probability of good quality from the columns of :func:`features`."""
+        of_bucket = F.from_json(F.lit(json.dumps(self.weights[len(FEATURES):])), "array<double>")
+        words = F.aggregate("buckets", F.lit(0.0), lambda total, b: total + F.get(of_bucket, b))
+        total = F.lit(self.bias) + words / F.sqrt(F.greatest(F.size("buckets"), F.lit(1)))
         for name, weight in zip(FEATURES, self.weights):
             total = total + F.col(name) * weight
         return 1 / (1 + F.exp(-total))
 
 
 def features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the features of every whole text.
+    """``doc_id``, the features of every whole text and the ``buckets`` of its words.
 
-    They come from the text alone. A NULL text counts as empty, and a text
-    without words has 0 everywhere.
+    They come from the text alone. Words are compared in lower case and without
+    punctuation. A NULL text counts as empty, and a text without words has 0
+    everywhere and no buckets.
     """
     def count(characters: str) -> Column:
         return F.length("text") - F.length(F.translate("text", characters, ""))
 
     counts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "").alias("words"),
+        "doc_id", F.array_remove(F.split(F.lower(F.translate("text", PUNCTUATION, "")), r"[\x20\x09-\x0D]+"), "")
+        .alias("words"),
         F.split("text", "\n").alias("lines"),
         F.length(F.translate("text", " \t\n\x0b\f\r", "")).alias("word_chars"),
         count("#*$%&|<>").alias("n_symbols"), count("!?").alias("n_marks"),
         count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
-    ).select("*", F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct"),
-             F.size("lines").alias("n_lines"), F.size(F.array_distinct("lines")).alias("n_distinct_lines"))
-    return counts.select("doc_id", *[
+    ).select("*", F.size("words").alias("n_words"), F.array_distinct("words").alias("different"),
+             F.size("lines").alias("n_lines"), F.size(F.array_distinct("lines")).alias("n_distinct_lines")
+             ).withColumn("n_distinct", F.size("different"))
+    buckets = F.array_distinct(F.transform("different", lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
+    return counts.select("doc_id", buckets.alias("buckets"), *[
         F.expr(f"CASE WHEN n_words > 0 THEN double({f}) ELSE 0.0D END").alias(name)
         for name, f in FEATURES.items()])
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500,
-        rate: float = 0.05, decay: float = 1e-3) -> Model:
-    """Minimise the non-negative unbiased risk of a logistic model (Adam steps)."""
+def _matrix(rows) -> np.ndarray:
+    """One row of inputs for each document; the word buckets of a row have length 1 together."""
+    inputs = np.zeros((len(rows), len(FEATURES) + BUCKETS), np.float32)
+    inputs[:, :len(FEATURES)] = rows[list(FEATURES)]
+    for row, buckets in zip(inputs, rows["buckets"]):
+        row[len(FEATURES) + np.asarray(buckets, int)] = 1 / np.sqrt(max(len(buckets), 1))
+    return inputs
+
+
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000,
+        rate: float = 0.02, decay: float = 1e-3, word_decay: float = 30.0) -> Model:
+    """Minimise the non-negative unbiased risk of a logistic model (Adam steps).
+
+    ``word_decay`` is divided by the number of good documents, so that words count for little
+    until there are enough documents to judge them by.
+    """
     both = np.vstack([positive, unlabelled])
     centre, scale = both.mean(0), both.std(0) + 1e-6
-    p, u = ((np.hstack([(x - centre) / scale, np.ones((len(x), 1))])) for x in (positive, unlabelled))
-    w = np.zeros(p.shape[1])
+    scale[len(FEATURES):] = 1 / np.sqrt(BUCKETS)  # rare words must not weigh more than common ones
+    p, u = ((np.hstack([(x - centre) / scale, np.ones((len(x), 1), np.float32)])) for x in (positive, unlabelled))
+    w = np.zeros(p.shape[1], np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
+    shrink = np.full_like(w, decay)
+    shrink[len(FEATURES):-1] = max(decay, word_decay / len(p))
     for step in range(1, steps + 1):
-        at_p, at_u = 1 / (1 + np.exp(-p @ w)), 1 / (1 + np.exp(-u @ w))
+        good, mixed = p @ w, u @ w
+        at_p, at_u = 1 / (1 + np.exp(-good)), 1 / (1 + np.exp(-mixed))
         # Risk on bad documents: all unlabelled taken as bad, less the good among them.
-        bad_risk = np.logaddexp(0, u @ w).mean() - prior * np.logaddexp(0, p @ w).mean()
+        bad_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, good).mean()
         bad_slope = at_u @ u / len(u) - prior * (at_p @ p) / len(p)
         good_slope = -prior * ((1 - at_p) @ p) / len(p)
-        slope = good_slope + bad_slope + decay * w if bad_risk >= 0 else -bad_slope
+        slope = good_slope + bad_slope + shrink * w if bad_risk >= 0 else -bad_slope
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         w -= rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     weights = w[:-1] / scale
     return Model(tuple(map(float, weights)), float(w[-1] - weights @ centre))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
+    """The share of good documents among unlabelled ones, without any bad example.
+
+    A model fitted on one half of both samples ranks the other half. Above any score lies a
+    share of the good documents and one of the unlabelled ones; where only good ones remain,
+    the quotient of the two is the prior, and elsewhere it is larger. So the smallest quotient
+    counts, after an allowance for how few documents lie above a score (best bin estimation;
+    ``doubt`` is the chance that the allowance is too small).
+    """
+    model = fit(positive[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(x[1::2] @ np.array(model.weights, np.float32)) for x in (positive, unlabelled))
+    if not len(good) or not len(mixed):
+        return 0.5
+    above_good = 1 - np.arange(len(good)) / len(good)
+    above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+    allowance = sum(np.sqrt(np.log(4 / doubt) / (2 * len(x))) for x in (good, mixed))
+    best = np.argmin((above_mixed + allowance) / above_good)
+    return float(np.clip(above_mixed[best] / above_good[best], 0.01, 0.99))
+
+
 def held_out(folds: int = 5) -> Column:
     """Whether a document's labels are kept from training."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
     """Fit the model on at most ``sample`` good and ``sample`` unlabelled documents.
 
-    ``labels`` has ``doc_id, quality``; only rows that are not held out are
-    read. Unlabelled documents are drawn from all that are not held out, whatever
-    their label. The share of good ones among them is the estimated class prior.
-    The samples are those with the smallest hashes of their ids. Without any
-    good document the model gives every text 0.5.
+    ``labels`` has ``doc_id, quality``; only rows with quality 1 that are not held out
+    are read. Unlabelled documents are drawn from all that are not held out, whatever
+    their label. The samples are those with the smallest hashes of their ids. Without
+    any good document the model gives every text 0.5.
     """
-    known = (labels.filter(F.col("quality").isin(0, 1) & ~held_out())
-             .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    prior = known.agg(F.avg("quality")).first()[0]
-    if not prior:
-        return Model((0.0,) * len(FEATURES), 0.0)
+    good = labels.filter((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
     mixed = docs.select("doc_id").filter(~held_out()).distinct()
-    drawn = [ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-             for ids in (known.filter("quality = 1"), mixed)]
+    drawn = [ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for ids in (good, mixed)]
     chosen = drawn[0].withColumn("good", F.lit(True)).union(drawn[1].withColumn("good", F.lit(False)))
     rows = features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")).join(
         F.broadcast(chosen), "doc_id").toPandas()  # at most 2 * sample rows of numbers
-    values, good = rows[list(FEATURES)].to_numpy(), rows["good"].to_numpy(bool)
-    if not good.any():
-        return Model((0.0,) * len(FEATURES), 0.0)
-    return fit(values[good], values[~good], min(float(prior), 0.99))
+    rows = rows.sort_values(["doc_id", "good"])  # the halves of the samples don't depend on row order
+    positive, unlabelled = _matrix(rows[rows["good"]]), _matrix(rows[~rows["good"]])
+    if not len(positive):
+        return Model()
+    return fit(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
-                    sample: int = 20_000) -> DataFrame:
+                    sample: int = 10_000) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``."""
     model = train(docs, labels, sample)
     return features(docs).select("doc_id", held_out().alias("held_out"), model.score().alias("score")
@@ -124,7 +172,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
-                   sample: int = 20_000) -> DataFrame:
+                   sample: int = 10_000) -> DataFrame:
     """The rows of ``docs`` whose score reaches the threshold, unchanged."""
     model = train(docs, labels, sample)
     record = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id")  # carried as it is

@@ -236,6 +236,30 @@ def test_classifier_on_held_out_documents(spark):
     assert sum(tested) >= 0.97 * len(tested)
 
 
+def test_classifier_learns_vocabulary_and_prior(spark):
+    rng = random.Random(5)
+    shared, good_words, bad_words = ([f"{kind}{i}" for i in range(60)] for kind in ("both", "fine", "poor"))
+    texts, quality = {}, {}
+    for i in range(1500):
+        quality[i] = int(rng.random() < 0.6)
+        own = good_words if quality[i] else bad_words
+        texts[i] = " ".join(rng.choice(own if rng.random() < 0.4 else shared) for _ in range(60))
+    docs = _frame(spark, texts)
+    trusted = spark.createDataFrame([(i, 1) for i, q in quality.items() if q], "doc_id long, quality int")
+    rows = quality_classifier.score_documents(docs, trusted).filter("held_out").collect()
+    assert sum(r.predicted == quality[r.doc_id] for r in rows) >= 0.95 * len(rows)
+    inputs = quality_classifier._matrix(quality_classifier.features(docs).orderBy("doc_id").toPandas())
+    good = [i for i, q in quality.items() if q]
+    assert abs(quality_classifier.estimate_prior(inputs[good], inputs) - 0.6) < 0.1
+
+
+def test_classifier_without_good_or_any_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert [r.score for r in quality_classifier.score_documents(_frame(spark, {1: "a b", 2: None}), none).collect()
+            ] == [0.5, 0.5]
+    assert quality_classifier.score_documents(_frame(spark, {1: "a"}).limit(0), none).count() == 0
+
+
 @pytest.fixture(scope="module")
 def page_model(spark):
     page = "<article><p>" + "</p><p>".join(t for t in _texts().values() if t and len(t) < 2000) + "</p></article>"
