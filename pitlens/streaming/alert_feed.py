@@ -6,10 +6,14 @@ event time that arrived before it. Each event is stored once with that watermark
 of its event time; the hours that a batch touches are then evaluated anew and replace their
 alerts. So a late bet can also change or remove an alert, a repeated batch changes nothing,
 and a batch costs as much in the evening as in the morning.
+
+Bets that arrive too late for a window are missing from its alerts. A nightly run of
+:func:`correct_alerts` finds the windows that missed a bet and corrects their alerts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,25 +72,33 @@ def _store_first_arrivals(arrivals: DataFrame, path: str, fields: list[str]) ->
     return hours
 
 
-def _candidates(kind: str, events: DataFrame) -> DataFrame:
-    if kind == "seats":
-        return detectors.anomaly_candidates(None, None, detectors.detect_wonging(events))
-    windowed = events.filter(~F.col("is_shuffle")).withColumn(
-        "window", F.window("event_time", detectors.WINDOW_LENGTH, detectors.WINDOW_SLIDE)).filter(
-        F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
-    return detectors.window_candidates(detectors.aggregate_window_stats(windowed))
+def _windowed(bets: DataFrame) -> DataFrame:
+    """The bets in each of their windows, and whether they came ``in_time`` for it."""
+    return bets.filter(~F.col("is_shuffle")).withColumn(
+        "window", F.window("event_time", detectors.WINDOW_LENGTH, detectors.WINDOW_SLIDE)).withColumn(
+        "in_time", F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
 
 
-def _replace_alerts(spark: SparkSession, kind: str, events_path: str, alerts_path: str, hours: list[int]) -> None:
-    """Evaluate the alerts of the given hours anew from the stored events."""
+def _evaluate(spark: SparkSession, kind: str, events_path: str, hours: list[int], with_late: bool = False) -> DataFrame:
+    """The alerts of the given hours from the stored events, by ``alert_hour``."""
     # A window ends up to half an hour after its first bet, so an hour's alerts need the hour before too.
-    touched = sorted({h + more for h in hours for more in ((0, 1) if kind == "bets" else (0,))})
-    events = spark.read.parquet(events_path).filter(F.col(HOUR).isin(sorted({h - back for h in touched for back in (0, 1)})))
-    found = detectors.reduce_candidates(_candidates(kind, events)).withColumn(
-        "alert_hour", _hour(F.col("anomaly_detected_at"))).filter(F.col("alert_hour").isin(touched))
+    events = spark.read.parquet(events_path).filter(F.col(HOUR).isin(sorted({h - back for h in hours for back in (0, 1)})))
+    if kind == "seats":
+        candidates = detectors.anomaly_candidates(None, None, detectors.detect_wonging(events))
+    else:
+        windowed = _windowed(events)
+        candidates = detectors.window_candidates(detectors.aggregate_window_stats(
+            windowed if with_late else windowed.filter("in_time")))
+    return detectors.reduce_candidates(candidates).withColumn(
+        "alert_hour", _hour(F.col("anomaly_detected_at"))).filter(F.col("alert_hour").isin(hours))
+
+
+def _store_alerts(alerts: DataFrame, kind: str, alerts_path: str, hours: list[int]) -> None:
+    """Replace the stored alerts of the given hours."""
+    spark = alerts.sparkSession
     # A row without a player for each hour, so that an hour whose last alert went is replaced too.
-    marks = spark.createDataFrame([(h,) for h in touched], "alert_hour int")
-    rows = found.unionByName(marks, allowMissingColumns=True).withColumn("source", F.lit(kind))
+    marks = spark.createDataFrame([(h,) for h in hours], "alert_hour int")
+    rows = alerts.unionByName(marks, allowMissingColumns=True).withColumn("source", F.lit(kind))
     publish(spark, rows.repartition("alert_hour"), alerts_path, ["source", "alert_hour"])
 
 
@@ -104,7 +116,8 @@ def start_alert_feed(deliveries: DataFrame, kind: str, store: str, checkpoint: s
         folder = f"{checkpoint_root(spark)}/arrivals-{uuid.uuid4().hex}"
         _arrivals(batch, f"{store}/{kind}_milestones", batch_id).write.parquet(folder)
         hours = _store_first_arrivals(spark.read.parquet(folder), f"{store}/{kind}", _FIELDS[kind])
-        _replace_alerts(spark, kind, f"{store}/{kind}", f"{store}/alerts", hours)
+        touched = sorted({h + more for h in hours for more in ((0, 1) if kind == "bets" else (0,))})
+        _store_alerts(_evaluate(spark, kind, f"{store}/{kind}", touched), kind, f"{store}/alerts", touched)
 
     writer = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -113,3 +126,43 @@ def start_alert_feed(deliveries: DataFrame, kind: str, store: str, checkpoint: s
 def read_alerts(spark: SparkSession, store: str) -> DataFrame:
     """The anomaly table of both topics."""
     return spark.read.parquet(f"{store}/alerts").filter("player_id IS NOT NULL").select(*detectors.ANOMALY_COLUMNS)
+
+
+def correct_alerts(spark: SparkSession, store: str, since: dt.datetime | None = None) -> DataFrame:
+    """Correct the stored alerts that late bets made wrong; returns every alert with its ``status``.
+
+    ``confirmed`` alerts were right, ``changed`` ones had other values, ``missed`` ones were not
+    raised and ``false`` ones should not have been. Only hours in which a bet came too late for a
+    window are evaluated anew, and only those with a wrong alert are written, so a second run
+    changes nothing. ``since`` leaves out the hours before it. If a later batch brings events of a
+    corrected hour, the feed judges that hour by arrival again until the next run.
+    """
+    first = int(since.replace(tzinfo=since.tzinfo or dt.timezone.utc).timestamp()) // 3600 if since else None
+    live = spark.read.parquet(f"{store}/alerts").filter("player_id IS NOT NULL")
+    bets = spark.read.parquet(f"{store}/bets").filter("watermark > event_time")  # others missed no window
+    if first is not None:
+        live, bets = live.filter(F.col("alert_hour") >= first), bets.filter(F.col(HOUR) >= first - 1)
+    ends = _windowed(bets).filter("NOT in_time").select(_hour(F.col("window.end")).alias("hour")).distinct()
+    hours = sorted(row.hour for row in ends.collect() if first is None or row.hour >= first)
+
+    key = detectors.ANOMALY_KEY
+    values = F.struct(*[c for c in detectors.ANOMALY_COLUMNS if c not in key])
+    doubtful = (F.col("source") == "bets") & F.col("alert_hour").isin(hours)
+    columns = [*key, "alert_hour"]
+    right = live.filter(~doubtful).select(*columns, values.alias("correct")).union(
+        _evaluate(spark, "bets", f"{store}/bets", hours, with_late=True).select(*columns, values.alias("correct")))
+    both = live.select(*columns, values.alias("live")).unionByName(right, allowMissingColumns=True)
+    compared = both.groupBy(*columns).agg(F.max("live").alias("live"), F.max("correct").alias("correct")).withColumn(
+        "status", F.when(F.col("live").isNull(), "missed").when(F.col("correct").isNull(), "false")
+        .when(F.col("live").eqNullSafe(F.col("correct")), "confirmed").otherwise("changed"))
+    folder = f"{checkpoint_root(spark)}/corrections-{uuid.uuid4().hex}"
+    compared.write.parquet(folder)  # the stored alerts are about to change
+    compared = spark.read.parquet(folder)
+
+    wrong = sorted(row[0] for row in compared.filter("status != 'confirmed'").select("alert_hour").distinct().collect())
+    if wrong:
+        corrected = compared.filter(F.col("alert_hour").isin(wrong) & F.col("correct").isNotNull()
+                                    & (F.col("anomaly_type") != detectors.WONGING))
+        _store_alerts(corrected.select(*key, "correct.*", "alert_hour"), "bets", f"{store}/alerts", wrong)
+    return compared.select(*key, "status", F.col("live.anomaly_confidence").alias("live_confidence"),
+                           F.col("correct.anomaly_confidence").alias("correct_confidence"))

@@ -242,6 +242,44 @@ def test_late_alerts_do_not_depend_on_the_batches(spark):
         assert_same_rows(spark_rows(alert_feed.read_alerts(spark, f"{root}/store")), expected)
 
 
+def test_corrections_of_alerts_that_late_bets_made_wrong(spark):
+    start = datetime(2025, 3, 14, 10, tzinfo=timezone.utc)
+    rows = []
+
+    def bet(player, amount, minute, arrives=None):  # made up for the test
+        at = start + timedelta(minutes=minute)
+        rows.append((f"e{len(rows)}", int(at.timestamp()) * 1_000_000, "T", "r", "bet", player, None, float(amount), 1.0,
+                     1.0, 300, False, start + timedelta(minutes=arrives or minute)))
+
+    late = {"right": None, "higher": 150, "zero": 0, "unseen": 100}
+    for player in late:
+        for amount in (10, 10, 10, 10, 10 if player == "unseen" else 100):
+            bet(player, amount, 1)
+    bet("clock", 10, 120)
+    for player, amount in late.items():
+        if amount is not None:
+            bet(player, amount, 2, arrives=121)
+    root = scratch()
+    bets = spark.createDataFrame(rows, tables.BET_SCHEMA)
+    bets.write.parquet(f"{root}/landed/0")
+    alert_feed.start_alert_feed(jobs.topic_stream(spark, f"{root}/landed", tables.BET_SCHEMA), "bets",
+                                f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    live = spark_rows(alert_feed.read_alerts(spark, f"{root}/store"))
+    complete = spark_rows(detectors.reduce_candidates(detectors.window_candidates(
+        detectors.window_bet_stats(tables.typed_bets(bets)))))
+
+    assert alert_feed.correct_alerts(spark, f"{root}/store", since=start + timedelta(days=1)).count() == 0
+    assert_same_rows(spark_rows(alert_feed.read_alerts(spark, f"{root}/store")), live)
+    found = alert_feed.correct_alerts(spark, f"{root}/store").collect()
+    assert len(found) == 4 * 6  # six windows hold the bets
+    assert {(r.player_id, r.status, str(r.live_confidence), str(r.correct_confidence)) for r in found} == {
+        ("right", "confirmed", "0.50", "0.50"), ("higher", "changed", "0.50", "0.75"),
+        ("zero", "false", "0.50", "None"), ("unseen", "missed", "None", "0.50")}
+    assert_same_rows(spark_rows(alert_feed.read_alerts(spark, f"{root}/store")), complete)
+    again = alert_feed.correct_alerts(spark, f"{root}/store").collect()
+    assert len(again) == 3 * 6 and {r.status for r in again} == {"confirmed"}
+
+
 def test_watermark_is_the_same_in_small_slices(spark, sf001):
     from pitlens.operators.sequence import with_earlier_max
 
