@@ -11,13 +11,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pitlens.operators import detectors, monitoring
+from pitlens.operators import detectors, feed, monitoring
 from pitlens.operators.refreshes import Refreshes
 from pitlens.plans import common, stored
 from pitlens.sinks.versions import read_current, replace_tables
 from pitlens.sources import dimensions, frames, tables
 from pitlens.streaming import alert_feed, jobs
 from tests.conftest import assert_same_rows, spark_rows
+from tests.test_plans import physical_plan
 
 
 def scratch() -> str:
@@ -147,6 +148,18 @@ def test_replayed_topics_decode_to_the_recorded_events(spark, sf001):
         assert [e for _, _, e in sorted(found)] == [e for _, _, e in sorted(found, key=lambda m: m[1:])]
 
 
+def test_messages_are_moved_once_to_find_their_positions(spark, sf001):
+    registry = tables.read_table(spark, sf001, "schema_registry")
+    framed = feed.frame_events(common.all_events(spark, sf001, slice_minutes=1), registry)
+    numbered = feed.numbered_in_slices(framed)
+    assert physical_plan(numbered).count("Arguments: hashpartitioning") == 1
+    path = f"{scratch()}/messages"
+    numbered.write.parquet(path)
+    steps = physical_plan(feed.with_positions(spark.read.parquet(path))).split("\n\n")
+    moved = [step for step in steps if "Exchange" in step.split("\n")[0] and "Input" in step]
+    assert moved and not [step for step in moved if "value#" in step]
+
+
 def test_frames_with_more_than_one_object_are_rejected(spark):
     registry = spark.createDataFrame([(7, "round_end")], "schema_id bigint, event_type string")
     # Made-up payloads; only the first and the last are one JSON object alone.
