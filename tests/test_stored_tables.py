@@ -162,15 +162,22 @@ def test_messages_are_moved_once_to_find_their_positions(spark, sf001):
 
 def test_frames_with_more_than_one_object_are_rejected(spark):
     registry = spark.createDataFrame([(7, "round_end")], "schema_id bigint, event_type string")
-    # Made-up payloads; only the first and the last are one JSON object alone.
+    # Made-up payloads; only the first and the seventh are one JSON object alone.
     bodies = [b'{"event_id":"a"}', b'{"event_id":"a"} junk', b'{"event_id":"a"}{"b":2}', b'{"event_id":"a"},{"b":2}',
-              b'{"event_id":"a"}]', b'[{"event_id":"a"}]', b' {"event_id":"a"} ']
+              b'{"event_id":"a"}]', b'[{"event_id":"a"}]', b' {"event_id":"a"} ', b'{"event_id":"a"}],"b":[1', b'{"event_id":"a","b":NaN}']
     rows = [("t", 0, i, "k", b"\0\0\0\0\7" + body, datetime(2025, 3, 14)) for i, body in enumerate(bodies)]
     messages = spark.createDataFrame(rows, tables.MESSAGE_SCHEMA)
     assert sorted(r.offset for r in frames.decode_frames(messages, registry).collect()) == [0, 6]
     assert {r.reason for r in frames.reject_frames(messages, registry).collect()} == {"bad_payload"}
 
 
+@pytest.mark.parametrize("read", [frames.decode_frames, frames.sorted_frames, frames.reject_frames])
+def test_each_frame_is_parsed_once(spark, sf001, read):
+    plan = physical_plan(read(tables.read_table(spark, sf001, "blackjack_messages"),
+                              tables.read_table(spark, sf001, "schema_registry")))
+    assert plan.count("from_json(") == 1
+
+
 def test_a_bad_line_leaves_both_dimensions_as_they_were(spark):
     root = scratch()
     # Made-up bulk rows with escaped text, quotes, outer spaces and empty text.
