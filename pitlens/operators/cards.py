@@ -10,7 +10,7 @@ through the bucketed helpers in :mod:`pitlens.operators.sequence`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlens.functions.columns import card_value, hilo_tag, latest
@@ -18,6 +18,7 @@ from pitlens.operators.joins import bounded_broadcast
 from pitlens.operators.sequence import with_previous, with_running_count
 
 CARDS_PER_DECK = 52
+HAND = ["table_id", "round_id", "recipient_id", "hand_index"]
 
 
 def shoe_segments(cards: DataFrame, game_tables: DataFrame) -> DataFrame:
@@ -74,22 +75,24 @@ def _hand_value(hard: F.Column, has_ace: F.Column) -> tuple[F.Column, F.Column]:
     return F.when(soft, hard + 10).otherwise(hard).cast("int"), soft
 
 
-def hand_totals(cards: DataFrame) -> DataFrame:
-    """Value, soft, blackjack, bust and pair for each dealt hand."""
-    agg = cards.groupBy("table_id", "round_id", "recipient_id", "hand_index").agg(
+def hand_totals(cards: DataFrame, **more: Column) -> DataFrame:
+    """Value, soft, blackjack, bust and pair for each dealt hand, then ``more`` aggregates of its cards."""
+    agg = cards.groupBy(*HAND).agg(
         F.count(F.lit(1)).alias("cards"),
         F.sum(card_value(F.col("card_rank"))).alias("hard"),
         F.max((F.col("card_rank") == "ACE").cast("int")).alias("aces"),
         F.min("card_rank").alias("low_rank"),
         F.max("card_rank").alias("high_rank"),
+        *[column.alias(name) for name, column in more.items()],
     )
     value, soft = _hand_value(F.col("hard"), F.col("aces") == 1)
     return agg.select(
-        "table_id", "round_id", "recipient_id", "hand_index", "cards",
+        *HAND, "cards",
         value.alias("value"), soft.alias("soft"),
         ((F.col("cards") == 2) & (value == 21) & (F.col("hand_index") == 0)).alias("blackjack"),
         (value > 21).alias("bust"),
         ((F.col("cards") == 2) & (F.col("low_rank") == F.col("high_rank"))).alias("pair"),
+        *more,
     )
 
 
@@ -154,12 +157,9 @@ def card_gap_audit(cards: DataFrame) -> DataFrame:
     value. Such hands cannot be settled or audited from the cards alone, and
     their count per table shows how much of the shared topic is lost.
     """
-    totals = hand_totals(cards)
-    last = cards.groupBy("table_id", "round_id", "recipient_id", "hand_index").agg(
-        latest("hand_value_after").alias("last"))
-    joined = totals.join(last, ["table_id", "round_id", "recipient_id", "hand_index"])
+    hands = hand_totals(cards, last=latest("hand_value_after")).dropna(subset=HAND)
     logged = F.col("last.hand_value_after")
-    return joined.filter(logged.isNotNull() & (logged != F.col("value"))).select(
-        "table_id", "round_id", "recipient_id", "hand_index", "cards",
+    return hands.filter(logged.isNotNull() & (logged != F.col("value"))).select(
+        *HAND, "cards",
         F.col("value").alias("recomputed_value"), logged.cast("int").alias("logged_value"),
         (logged - F.col("value")).cast("int").alias("value_gap"))

@@ -101,3 +101,8 @@ def test_command_line_lists_and_finds_queries(capsys):
     assert main(["--list"]) == 0
     assert "team_detection" in capsys.readouterr().out
     assert main(["no_such_query", "x", "y"]) == 2
+
+
+def test_card_gaps_read_the_shared_topic_once(spark, sf001):
+    plan = physical_plan(audits.card_gap_audit(spark, sf001))
+    assert plan.count("blackjack_messages.parquet") == 1
