@@ -11,7 +11,7 @@ _ORDER = ["timestamp", "event_id"]
 
 def _in_order(kind: str, *fields: str) -> Column:
     """The fields of the events of one kind, by time; an empty list where there are none."""
-    rows = F.array_sort(F.collect_list(F.when(
+    rows = F.sort_array(F.collect_list(F.when(
         F.col("event_type") == kind, F.struct(*_ORDER, *fields))))
     return F.transform(rows, lambda row: row[fields[0]] if len(fields) == 1 else F.struct(
         *[row[field].alias(field) for field in fields]))
@@ -43,4 +43,4 @@ def round_records(bets: DataFrame, outcomes: DataFrame, play: DataFrame) -> Data
     return seats.groupBy("table_id", "round_id").agg(
         F.timestamp_micros(F.min("first_us")).alias("started_at"), F.timestamp_micros(F.max("last_us")).alias("ended_at"),
         F.flatten(F.collect_list(F.when(F.col("dealer"), F.col("cards")))).alias("dealer_cards"),
-        F.array_sort(F.collect_list(F.when(~F.col("dealer"), seat))).alias("seats"))
+        F.sort_array(F.collect_list(F.when(~F.col("dealer"), seat))).alias("seats"))

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlens.operators import casework as operators
+from pitlens.operators import rounds
 from pitlens.plans import casework, common
 from pitlens.sinks.versions import read_current
 from pitlens.sources import tables
 from pitlens.streaming import arrivals, jobs
 from tests.conftest import assert_same_rows, normalised, spark_rows
+from tests.test_plans import physical_plan
 
 
 def scratch() -> str:
@@ -58,6 +60,12 @@ def _plain_rounds(spark, base):
             for (table, number), r in rounds.items()]
 
 
+def test_lists_of_a_round_are_sorted_without_a_comparison_function(spark, sf001):
+    bets, outcomes = tables.bets(spark, sf001), tables.outcomes(spark, sf001)
+    records = rounds.round_records(bets, outcomes, common.frame_events(spark, sf001, ("card_dealt", "action")))
+    assert "lambdafunction(if" not in physical_plan(records)
+
+
 @pytest.mark.parametrize("name", ["sf001", "odd"])
 def test_round_records_hold_every_event_in_order(spark, request, name):
     base = request.getfixturevalue(name)
