@@ -264,12 +264,14 @@ def _open_pairs(table: pa.Table, least: float) -> np.ndarray:
 
 def _remaining_links(members: DataFrame, groups: DataFrame, signed: DataFrame, docs: DataFrame,
                      like: Similarity, part_rows: int = 1024) -> DataFrame:
-    """All ``src, dst`` links between documents that share a bucket but no group yet.
+    """``src, dst`` links that join all groups with similar documents in a shared bucket.
 
     A bucket of many documents is cut into parts of about ``part_rows``, and each
     two parts are a block, compared inside a task: first by sketches, to find the
     documents whose texts are needed, then by full shingle sets. Only links leave the
-    task. The limit for sketches lies over four standard errors below the wanted similarity.
+    task, and none between groups that its earlier links have joined: a document next to
+    a large group gives one link, not one for each member. The limit for sketches lies
+    over four standard errors below the wanted similarity.
     """
     placed = _placed(members, groups)
     mixed = (placed.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"),
@@ -288,14 +290,27 @@ def _remaining_links(members: DataFrame, groups: DataFrame, signed: DataFrame, d
             yield from table.take(np.unique(_open_pairs(table, least))).to_batches()
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined_to: dict[int, int] = {}
+
+        def joined(group: int) -> int:
+            while group in joined_to:
+                above = joined_to[group]
+                joined_to[group] = joined_to.get(above, above)  # a shorter way next time
+                group = joined_to[group]
+            return group
+
         for table in _whole_blocks(batches):
-            ids, links, sets = table["doc_id"].to_pylist(), [], {}
+            ids, group, links, sets = table["doc_id"].to_pylist(), table["group"].to_pylist(), [], {}
             for pair in _open_pairs(table, least).tolist():
+                left, right = (joined(group[row]) for row in pair)
+                if left == right:
+                    continue
                 for row in pair:
                     if row not in sets:
                         sets[row] = shingle_hashes(table["text"][row].as_py(), like.words)
                 if _similar(sets[pair[0]], sets[pair[1]], like):
                     links.append(sorted(ids[row] for row in pair))
+                    joined_to[left] = right
             yield pa.RecordBatch.from_arrays(
                 [pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["src", "dst"])
 

@@ -79,15 +79,31 @@ def features(docs: DataFrame) -> DataFrame:
         for name, f in FEATURES.items()])
 
 
+#: The inputs of one document: its features, and a bit for each word bucket.
+INPUTS = np.dtype([("features", np.float32, len(FEATURES)), ("buckets", np.uint8, BUCKETS // 8)])
+
+
 def _matrix(rows) -> np.ndarray:
-    """One row of inputs for each document; the word buckets of a row have length 1 together."""
-    inputs = np.zeros((len(rows), len(FEATURES) + BUCKETS), np.float32)
-    inputs[:, :len(FEATURES)] = rows[list(FEATURES)]
-    for row, buckets in zip(inputs, rows["buckets"]):
-        row[len(FEATURES) + np.asarray(buckets, int)] = 1 / np.sqrt(max(len(buckets), 1))
+    """The ``INPUTS`` of each document, some 160 bytes however long its text is."""
+    inputs = np.zeros(len(rows), INPUTS)
+    inputs["features"] = rows[list(FEATURES)]
+    for bits, buckets in zip(inputs["buckets"], rows["buckets"]):
+        present = np.zeros(BUCKETS, bool)
+        present[np.asarray(buckets, int)] = True
+        bits[:] = np.packbits(present)
     return inputs
 
 
+def _unpacked(inputs: np.ndarray) -> np.ndarray:
+    """A row of numbers for each document: features, word buckets (of length 1 together) and a constant 1."""
+    numbers = np.ones((len(inputs), len(FEATURES) + BUCKETS + 1), np.float32)
+    numbers[:, :len(FEATURES)] = inputs["features"]
+    for row, bits in zip(numbers[:, len(FEATURES):-1], inputs["buckets"]):
+        present = np.unpackbits(bits)
+        row[:] = present / np.sqrt(max(np.count_nonzero(present), 1))
+    return numbers
+
+
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000,
         rate: float = 0.02, decay: float = 1e-3, word_decay: float = 30.0) -> Model:
     """Minimise the non-negative unbiased risk of a logistic model (Adam steps).
@@ -95,10 +111,14 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     ``word_decay`` is divided by the number of good documents, so that words count for little
     until there are enough documents to judge them by.
     """
-    both = np.vstack([positive, unlabelled])
-    centre, scale = both.mean(0), both.std(0) + 1e-6
-    scale[len(FEATURES):] = 1 / np.sqrt(BUCKETS)  # rare words must not weigh more than common ones
-    p, u = ((np.hstack([(x - centre) / scale, np.ones((len(x), 1), np.float32)])) for x in (positive, unlabelled))
+    both = _unpacked(np.concatenate([positive, unlabelled]))  # the only copy: it is scaled in place
+    inputs = both[:, :-1]
+    centre = inputs.mean(0)
+    scale = np.full_like(centre, 1 / np.sqrt(BUCKETS))  # rare words must not weigh more than common ones
+    scale[:len(FEATURES)] = inputs[:, :len(FEATURES)].std(0) + 1e-6
+    inputs -= centre
+    inputs /= scale
+    p, u = both[:len(positive)], both[len(positive):]
     w = np.zeros(p.shape[1], np.float32)
     first, second = np.zeros_like(w), np.zeros_like(w)
     shrink = np.full_like(w, decay)
@@ -127,7 +147,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, doubt: float =
     ``doubt`` is the chance that the allowance is too small).
     """
     model = fit(positive[::2], unlabelled[::2], 0.5)
-    good, mixed = (np.sort(x[1::2] @ np.array(model.weights, np.float32)) for x in (positive, unlabelled))
+    good, mixed = (np.sort(_unpacked(x[1::2])[:, :-1] @ np.array(model.weights, np.float32))
+                   for x in (positive, unlabelled))
     if not len(good) or not len(mixed):
         return 0.5
     above_good = 1 - np.arange(len(good)) / len(good)
@@ -155,7 +176,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> Model:
     drawn = [ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for ids in (good, mixed)]
     chosen = drawn[0].withColumn("good", F.lit(True)).union(drawn[1].withColumn("good", F.lit(False)))
     rows = features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")).join(
-        F.broadcast(chosen), "doc_id").toPandas()  # at most 2 * sample rows of numbers
+        F.broadcast(chosen), "doc_id").toArrow().to_pandas()  # at most 2 * sample rows of numbers
     rows = rows.sort_values(["doc_id", "good"])  # the halves of the samples don't depend on row order
     positive, unlabelled = _matrix(rows[rows["good"]]), _matrix(rows[~rows["good"]])
     if not len(positive):

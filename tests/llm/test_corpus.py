@@ -8,10 +8,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -253,6 +255,17 @@ def test_classifier_learns_vocabulary_and_prior(spark):
     assert abs(quality_classifier.estimate_prior(inputs[good], inputs) - 0.6) < 0.1
 
 
+def test_fitting_holds_its_inputs_once():
+    buckets = [list(range(i % 7, quality_classifier.BUCKETS, 3)) for i in range(4000)]
+    rows = pd.DataFrame({name: 0.5 for name in quality_classifier.FEATURES} | {"buckets": buckets})
+    tracemalloc.start()
+    inputs = quality_classifier._matrix(rows)
+    quality_classifier.fit(inputs[:2000], inputs[2000:], 0.5, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * 4 * len(rows) * (len(quality_classifier.FEATURES) + quality_classifier.BUCKETS)
+
+
 def test_classifier_without_good_or_any_documents(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.score for r in quality_classifier.score_documents(_frame(spark, {1: "a b", 2: None}), none).collect()

@@ -41,6 +41,15 @@ def _expected(docs, words, percent):
     return {d: (len(sets[d]), label[d], label[d] == d) for d in docs}
 
 
+def _labels(ids, links):
+    """The smallest id that each one reaches over the links."""
+    label = {i: i for i in ids}
+    for _ in ids:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
 def test_matches_brute_force(spark):
     docs = _made_up_documents()
     df = spark.createDataFrame([(d, t, "x", "y") for d, t in docs.items()],
@@ -60,7 +69,7 @@ def test_empty_table_and_repeated_ids(spark):
 
 
 def test_pairs_left_apart_are_all_compared(spark):
-    """Buckets yield all links, whole and cut into blocks, over several batches."""
+    """Buckets join all that is linked, whole and cut into blocks, over several batches."""
     docs = _made_up_documents()
     df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     signed = near_duplicates.signatures(df).filter("n_shingles > 0").checkpoint()
@@ -74,6 +83,21 @@ def test_pairs_left_apart_are_all_compared(spark):
         for part_rows in (1024, 3):
             links = near_duplicates._remaining_links(
                 members, groups, signed, df, Similarity(), part_rows).collect()
-            assert sorted((r.src, r.dst) for r in links) == sorted(alike - {(0, 1)})
+            found = {(r.src, r.dst) for r in links}
+            assert found <= alike - {(0, 1)}
+            assert _labels(docs, found | {(0, 1)}) == _labels(docs, alike | {(0, 1)})
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_links_to_a_large_group_do_not_grow_with_it(spark):
+    base = [f"w{i}" for i in range(200)]
+    docs = {i: " ".join(base[:i % 200] + [f"new{i}"] + base[i % 200 + 1:]) for i in range(400)}
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    signed = near_duplicates.signatures(df).checkpoint()
+    members = signed.selectExpr("explode(bands) AS bucket", "doc_id")
+    groups = spark.createDataFrame([(i, 0) for i in range(395)], "node long, component long")
+    found = {(r.src, r.dst) for r in near_duplicates._remaining_links(
+        members, groups, signed, df, Similarity()).collect()}
+    assert set(_labels(docs, found | {(0, i) for i in range(395)}).values()) == {0}
+    assert len(found) < 400  # the five documents apart are similar to all 395 others
